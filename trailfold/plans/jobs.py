@@ -8,9 +8,8 @@ the operators of `trailfold.operators`; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trailfold.operators import activity, ingest, parse, profiles
+from trailfold.operators import activity, approx, cooccurrence, graph, ingest, parse, profiles, segments
 from trailfold.sources.tables import Tables
 
 
@@ -289,3 +288,34 @@ def stored_duplicate_visitors(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_profile_latest(spark: SparkSession, root: str) -> DataFrame:
     return ingest.stored_profile_latest(Tables(spark, root).stored_profiles())
+
+
+# Graph, co-occurrence, segments and estimates ------------------------------
+
+
+def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return graph.identity_clusters(actions(spark, root))
+
+
+def coviewed_products(spark: SparkSession, root: str) -> DataFrame:
+    return cooccurrence.coviewed_products(actions(spark, root))
+
+
+def visitor_interest_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return segments.interest_clusters(collapse_repeats(spark, root))
+
+
+def approx_visitors_per_product(spark: SparkSession, root: str) -> DataFrame:
+    return approx.visitors_per_product(actions(spark, root))
+
+
+def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return approx.daily_visitors(_events(spark, root, keep=("log_time",)))
+
+
+def approx_top_keywords(spark: SparkSession, root: str) -> DataFrame:
+    return approx.frequent_keywords(actions(spark, root))
+
+
+def approx_profile_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.profile_length_quantiles(profiles_capped(spark, root))

@@ -476,3 +476,13 @@ RESUME_AFTER_STOP_SQL = (
     "(SELECT file_path FROM ingest_ledger WHERE status = 'done')),",
     1,
 )
+
+COVIEWED_PRODUCTS_SQL = _with(_CLASSIFIED) + """,
+vp AS (SELECT DISTINCT app_id, value AS product FROM kinds WHERE kind = 'product')
+SELECT a.product AS product_a, b.product AS product_b, count(*) AS visitors
+FROM vp a JOIN vp b ON a.app_id = b.app_id AND a.product < b.product
+GROUP BY a.product, b.product HAVING count(*) >= 3"""
+
+PROFILE_TABLE_SQL = PROFILES_CAPPED_SQL
+
+SCAN_LOGS_SQL = "SELECT line_id, source_file, line_no, received_at, line FROM log_lines"
