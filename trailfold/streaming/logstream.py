@@ -44,8 +44,11 @@ DEFAULT_EVENT_DELAY = "36 hours"
 
 
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of log lines from Parquet files under `path` (declared schema)."""
-    reader = spark.readStream.schema(LOG_LINES_SCHEMA)
+    """Stream of log lines from Parquet files under `path` (declared schema).
+
+    Files in sub-folders count too, so each delivery may be its own folder.
+    """
+    reader = spark.readStream.schema(LOG_LINES_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
