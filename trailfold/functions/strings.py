@@ -62,9 +62,13 @@ def blank(x) -> Column:
     return c.isNull() | c.rlike("\\A[" + WHITESPACE_CLASS + "]*\\z")
 
 
+# The characters `String.trim` removes: U+0000 through U+0020.
+TRIM_CHARS = "".join(chr(c) for c in range(0x21))
+
+
 def jtrim(x) -> Column:
     """Remove leading and trailing characters U+0000..U+0020 (`String.trim`)."""
-    return F.regexp_replace(_col(x), "\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
+    return F.btrim(_col(x), F.lit(TRIM_CHARS))
 
 
 def len16(x) -> Column:

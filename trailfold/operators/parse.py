@@ -79,20 +79,46 @@ def _has_action() -> Column:
     return ~((_f(6) == ABSENT) & (_f(8) == ABSENT) & (_f(9) == ABSENT))
 
 
-def _parsed_columns() -> list[Column]:
-    f0, f1, f6, f8, f9 = _f(0), _f(1), _f(6), _f(8), _f(9)
-    product = F.when(f6 != ABSENT, f6)
-    category = F.when((f6 == ABSENT) & (f8 != ABSENT), f8)
-    keyword = F.when((f6 == ABSENT) & (f8 == ABSENT) & (f9 != ABSENT), jtrim(f9))
-    return [
-        _f(2).alias("app_id"),
-        F.when((f0 != ABSENT) & (f1 != ABSENT), F.concat(f0, F.lit("@"), f1)).alias("user_id"),
-        _f(4).alias("log_time"),
-        F.when(_f(3) != ABSENT, _f(3)).alias("ip"),
-        product.alias("product_id"),
-        category.alias("category_code"),
-        keyword.alias("keyword"),
-    ]
+def _chosen_kind() -> Column:
+    """0 for product, 1 for category, 2 for keyword: the first field not '-'."""
+    return (
+        F.when(_f(6) != ABSENT, F.lit(0))
+        .when(_f(8) != ABSENT, F.lit(1))
+        .when(_f(9) != ABSENT, F.lit(2))
+    )
+
+
+def _chosen_value(kind: Column) -> Column:
+    return F.when(kind == 0, _f(6)).when(kind == 1, _f(8)).when(kind == 2, jtrim(_f(9)))
+
+
+def _parsed(kind: Column | None = None, value: Column | None = None) -> dict[str, Column]:
+    """PARSED_COLUMNS by name, from the fields and the chosen action."""
+    kind = _chosen_kind() if kind is None else kind
+    value = _chosen_value(kind) if value is None else value
+    f0, f1 = _f(0), _f(1)
+    cols = {
+        "app_id": _f(2),
+        "user_id": F.when((f0 != ABSENT) & (f1 != ABSENT), F.concat(f0, F.lit("@"), f1)),
+        "log_time": _f(4),
+        "ip": F.when(_f(3) != ABSENT, _f(3)),
+        "product_id": F.when(kind == 0, value),
+        "category_code": F.when(kind == 1, value),
+        "keyword": F.when(kind == 2, value),
+    }
+    return {name: c.alias(name) for name, c in cols.items()}
+
+
+def _parsed_columns(kind: Column | None = None, value: Column | None = None) -> list[Column]:
+    return list(_parsed(kind, value).values())
+
+
+def _mark(kind: Column) -> Column:
+    return F.get(F.array(F.lit(PRODUCT_MARK), F.lit(CATEGORY_MARK), F.lit(KEYWORD_MARK)), kind)
+
+
+def _token(kind: Column, value: Column) -> Column:
+    return F.when(~blank(value), F.concat(_mark(kind), value))
 
 
 def token_of(product_id="product_id", category_code="category_code", keyword="keyword") -> Column:
@@ -199,6 +225,19 @@ def to_actions(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def _with_choice(lines: DataFrame, keep_fields: tuple[int, ...]) -> DataFrame:
+    """Lines with fields, chosen action kind and value, computed once each.
+
+    The second one-element explode keeps the chosen value (which holds the
+    keyword trim) from being copied into the filters that test it.
+    """
+    kind = _chosen_kind()
+    choice = F.struct(kind.alias("kind"), _chosen_value(kind).alias("value"))
+    return _split_once(lines).select(
+        "*", F.explode(F.array(choice)).alias("_choice")
+    )
+
+
 def classify_lines(lines: DataFrame, keep_fields: tuple[int, ...] = ()) -> DataFrame:
     """Every input row with its parse result and the first reason it fails.
 
@@ -206,20 +245,20 @@ def classify_lines(lines: DataFrame, keep_fields: tuple[int, ...] = ()) -> DataF
     (null for accepted rows). Accepted rows are exactly the rows of
     `to_actions(parse_events(lines))`, so accepted plus rejected is the input.
     """
-    parsed = _parsed_columns()
-    token = token_of(*[c for c in parsed[4:7]])
-    app_id = parsed[0]
+    kind, value = F.col("_choice.kind"), F.col("_choice.value")
+    token = _token(kind, value)
     reason = (
         F.when(~_is_ten_fields(), F.lit(REASON_FIELD_COUNT))
-        .when(~_has_action(), F.lit(REASON_NO_ACTION))
+        .when(kind.isNull(), F.lit(REASON_NO_ACTION))
         .when(blank(_f(2)), F.lit(REASON_BLANK_APP_ID))
         .when(token.isNull(), F.lit(REASON_BLANK_ACTION))
     )
+    ten = _is_ten_fields()
     extra = [_f(i).alias(f"f{i}") for i in keep_fields]
-    return _split_once(lines).select(
+    return _with_choice(lines, keep_fields).select(
         *lines.columns,
-        *parsed,
-        token.alias("token"),
+        *_parsed_columns(kind, value),
+        F.when(ten, token).alias("token"),
         reason.alias("reason"),
         *extra,
     )
@@ -228,16 +267,27 @@ def classify_lines(lines: DataFrame, keep_fields: tuple[int, ...] = ()) -> DataF
 def accepted_events(lines: DataFrame, keep: tuple[str, ...] = (), keep_fields: tuple[int, ...] = ()) -> DataFrame:
     """Accepted actions straight from lines, with extra columns kept.
 
-    Same rows as `to_actions(parse_events(lines))`; `keep` names input or
-    parsed columns to carry (for example received_at, log_time or ip) and
+    Same rows as `to_actions(parse_events(lines))`: ten fields, a chosen
+    action that is not blank and a key that is not blank. `keep` names input
+    or parsed columns to carry (for example received_at, log_time or ip) and
     `keep_fields` raw fields as `f<i>`.
     """
-    keep_cols = list(keep) + [f"f{i}" for i in keep_fields]
+    kind, value = F.col("_choice.kind"), F.col("_choice.value")
+    parsed = _parsed(kind, value)
+    extra = [parsed[c] for c in keep if c in parsed and c not in ("app_id", "user_id")]
+    carried = [F.col(c) for c in keep if c not in parsed]
     return (
-        _split_once(lines)
-        .where(_is_ten_fields() & _has_action())
-        .select(*lines.columns, *_parsed_columns(), *[_f(i).alias(f"f{i}") for i in keep_fields])
-        .transform(lambda p: to_actions(p, keep=tuple(keep_cols)))
+        _with_choice(lines, keep_fields)
+        .where(_is_ten_fields() & ~blank(value) & ~blank(_f(2)))
+        .select(
+            "line_id",
+            _f(2).alias("app_id"),
+            parsed["user_id"],
+            F.concat(_mark(kind), value).alias("token"),
+            *carried,
+            *extra,
+            *[_f(i).alias(f"f{i}") for i in keep_fields],
+        )
     )
 
 

@@ -141,6 +141,10 @@ def build_profiles(
         user=F.col("user_id"),
         cap=cap,
         with_start=with_start,
+        # A token is a two-character marker, at least one character and a
+        # comma; accepted actions carry null rather than blank accounts.
+        min_weight=4,
+        user_test=lambda u: u.isNotNull(),
     )
 
 

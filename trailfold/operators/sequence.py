@@ -69,7 +69,10 @@ def _prepare(
 ) -> DataFrame:
     w = (len16(value) + 1) if weight is None else weight
     cols = [F.col(k) for k in keys]
-    cols += [F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)]).alias(_ORD)]
+    # A single order column is sorted as is (prefix sort); several become
+    # one struct, compared field by field.
+    ordering = order[0] if len(order) == 1 else F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
+    cols += [ordering.alias(_ORD), order[0].alias("_o0")]
     cols += [chunk.alias(_CHUNK), value.alias(_V), w.cast("long").alias(_W)]
     if user is not None:
         cols.append(user.alias(_U))
@@ -111,6 +114,8 @@ def _chunk_summaries(
     with_user: bool,
     cap: int | None,
     collect: bool = True,
+    min_weight: int = 1,
+    user_test=None,
 ) -> DataFrame:
     """Level 1 aggregate: one row per (key, chunk).
 
@@ -124,7 +129,7 @@ def _chunk_summaries(
         F.max(F.when(is_first, F.col(_W))).alias("_first_w"),
         F.max_by(_V, _ORD).alias("_last_v"),
         F.coalesce(F.sum(F.when(fresh_rest, F.col(_W))), F.lit(0)).cast("long").alias("_rest_w"),
-        F.min(F.col(_ORD)["o0"]).alias("_start"),
+        F.min("_o0").alias("_start"),
     ]
     item = F.struct(F.col(_ORD).alias("o"), F.col(_V).alias("v"), F.col(_W).alias("w"))
     if not collect:
@@ -133,20 +138,21 @@ def _chunk_summaries(
         rest = F.array_sort(F.collect_list(F.when(fresh_rest, item)))
         aggs.append(F.transform(rest, lambda x: x["v"]).alias("_rest_vals"))
     else:
-        # Every fresh value adds at least one unit, so no more than cap + 2
-        # fresh values can be appended in total; one more covers a first
-        # row that turns out not to be fresh.
-        limit = cap + 3
+        # Every fresh value adds at least `min_weight` units and a value is
+        # appended only while P <= cap + 1, so at most
+        # (cap + 1) // min_weight + 1 values are appended in total; one more
+        # covers a first row that turns out not to be fresh.
+        limit = (cap + 1) // min_weight + 2
         keep = F.col("_fresh_in") & (F.col("_fresh_rank") <= limit)
         flagged = F.struct(
             F.col(_ORD).alias("o"),
             F.col(_V).alias("v"),
-            F.col(_W).alias("w"),
+            F.col("_cum_in").alias("c"),
             is_first.alias("f"),
         )
         aggs.append(F.array_sort(F.collect_list(F.when(keep, flagged))).alias("_cands"))
     if with_user:
-        named = ~blank(F.col(_U))
+        named = ~blank(F.col(_U)) if user_test is None else user_test(F.col(_U))
         aggs += [
             F.max(F.when(named, F.col(_ORD))).alias("_user_ord"),
             F.max_by(_U, F.when(named, F.col(_ORD))).alias("_user"),
@@ -195,6 +201,8 @@ def fold_values(
     cap: int | None = DEFAULT_CAP,
     profile_name: str = "profile",
     with_start: bool = False,
+    min_weight: int = 1,
+    user_test=None,
 ) -> DataFrame:
     """Fold each key's values, in `order`, into one comma-joined profile.
 
@@ -206,9 +214,16 @@ def fold_values(
     `chunk` must be non-decreasing along `order` within a key; `order` must
     have no nulls. Output: keys, [user_id], profile, and with `with_start`
     also `start`, the smallest value of the first order column.
+
+    `min_weight` is a lower bound on every value's weight (length + 1); a
+    larger bound shrinks the per-chunk candidate lists. `user_test` decides
+    which users count as named (default: not blank).
     """
     a = _in_chunk(_prepare(df, keys, order, chunk, value, user), keys)
-    s = _across_chunks(_chunk_summaries(a, keys, user is not None, cap), keys)
+    summaries = _chunk_summaries(
+        a, keys, user is not None, cap, min_weight=min_weight, user_test=user_test
+    )
+    s = _across_chunks(summaries, keys)
     if cap is None:
         piece = F.concat(
             F.when(F.col("_first_fresh"), F.array(F.col("_first_v"))).otherwise(
@@ -222,19 +237,17 @@ def fold_values(
         )
         profile = F.array_join(F.flatten(F.transform(parts, lambda x: x["p"])), ",")
     else:
-        fixed = F.filter(F.col("_cands"), lambda c: ~c["f"] | F.col("_first_fresh"))
-        placed = F.transform(
-            fixed,
-            lambda c, i: F.struct(
-                c["o"].alias("o"),
-                c["v"].alias("v"),
-                (
-                    F.col("_offset")
-                    + F.aggregate(F.slice(fixed, 1, i), F.lit(0).cast("long"), lambda acc, y: acc + y["w"])
-                ).alias("p"),
+        # P before a candidate: the chunk's offset, plus for later rows the
+        # first row's weight (when it is fresh) and the in-chunk running sum.
+        limit = cap + 1
+        first_fresh, offset = F.col("_first_fresh"), F.col("_offset")
+        first_part = F.when(first_fresh, F.col("_first_w")).otherwise(0)
+        kept = F.filter(
+            F.col("_cands"),
+            lambda c: F.when(c["f"], first_fresh & (offset <= limit)).otherwise(
+                offset + first_part + c["c"] <= limit
             ),
         )
-        kept = F.filter(placed, lambda x: x["p"] <= cap + 1)
         pieces = s.select(*keys, _CHUNK, "_start", kept.alias("_piece"), *_user_cols(user))
         nonempty = F.when(F.size("_piece") > 0, F.col("_piece"))
         profile = F.array_join(

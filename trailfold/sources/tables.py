@@ -69,8 +69,22 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    Parquet splits follow row groups, so a small table written as one or two
+    row groups would be parsed by one or two tasks. Large inputs have far
+    more splits than cores and pass through untouched (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, LOG_LINES_SCHEMA)
+    """Log lines with their declared schema, spread over all cores when tiny."""
+    return spread_small_input(read_table(spark, path, LOG_LINES_SCHEMA))
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
