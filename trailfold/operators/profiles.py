@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailfold.functions.strings import last_token as last_token_of
+from trailfold.functions.strings import len16 as len16_of
 from trailfold.functions.strings import token_kind, token_value
 from trailfold.operators.sequence import (
     DEFAULT_CAP,
@@ -267,3 +268,21 @@ def compare_with_store(fresh: DataFrame, stored_merged: DataFrame) -> DataFrame:
         .otherwise(F.lit("changed"))
     )
     return j.select("app_id", change.alias("change"), "stored_profile", "new_profile")
+
+
+def cap_loss(actions: DataFrame, cap: int = DEFAULT_CAP, chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
+    """How much of each visitor's collapsed history the length cap leaves out.
+
+    Per visitor: tokens after repeat collapsing, tokens the capped profile
+    keeps, tokens dropped by the cap, and the capped profile's length in
+    UTF-16 units. Useful for choosing the cap.
+    """
+    a = annotate_actions(actions, carry=("line_id",), chunk_bits=chunk_bits)
+    kept = F.col("fresh") & (F.col("before") <= cap + 1)
+    w = len16_of(F.col("token")) + 1
+    return a.groupBy("app_id").agg(
+        F.count_if("fresh").alias("collapsed_tokens"),
+        F.count_if(kept).alias("kept_tokens"),
+        F.count_if(F.col("fresh") & ~kept).alias("dropped_tokens"),
+        (F.coalesce(F.sum(F.when(kept, w)), F.lit(0)) - 1).cast("int").alias("capped_length"),
+    )

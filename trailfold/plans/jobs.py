@@ -133,6 +133,11 @@ def profile_tokens(spark: SparkSession, root: str) -> DataFrame:
     return profiles.profile_tokens(profiles_capped(spark, root))
 
 
+def profile_cap_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Per visitor: collapsed tokens, tokens kept under the cap, tokens dropped."""
+    return profiles.cap_loss(actions(spark, root))
+
+
 def merge_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Merge the stored partial profiles of each visitor in append order."""
     stored = Tables(spark, root).stored_profiles()

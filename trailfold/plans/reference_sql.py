@@ -486,3 +486,10 @@ GROUP BY a.product, b.product HAVING count(*) >= 3"""
 PROFILE_TABLE_SQL = PROFILES_CAPPED_SQL
 
 SCAN_LOGS_SQL = "SELECT line_id, source_file, line_no, received_at, line FROM log_lines"
+
+PROFILE_CAP_LOSS_SQL = _with(_CLASSIFIED, _FOLD) + f"""
+SELECT app_id, count(*) FILTER (WHERE fresh) AS collapsed_tokens,
+  count(*) FILTER (WHERE fresh AND before <= 101) AS kept_tokens,
+  count(*) FILTER (WHERE fresh AND before > 101) AS dropped_tokens,
+  CAST(coalesce(sum({_len16('token')} + 1) FILTER (WHERE fresh AND before <= 101), 0) - 1 AS INTEGER) AS capped_length
+FROM cum GROUP BY app_id"""
