@@ -189,7 +189,9 @@ def hot_visitors(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Visitor keys holding at least `min_share` of all accepted events."""
     e = distinct_events(events)
     per = e.groupBy("app_id").agg(F.count(F.lit(1)).alias("events"))
-    total = e.select(F.count(F.lit(1))).scalar()
+    # The total is summed from the per-visitor counts, so the scalar subquery
+    # reuses the same aggregation instead of scanning the input again.
+    total = per.select(F.sum("events")).scalar()
     share = (F.col("events") / total).cast("double")
     return per.select("app_id", "events", share.alias("share")).where(F.col("share") >= min_share)
 

@@ -43,12 +43,13 @@ def frequent_keywords(events: DataFrame, support: float = 0.001) -> DataFrame:
     """Keywords holding at least `support` of all keyword events.
 
     One aggregation pass: per-keyword counts are combined map-side and the
-    total comes from the same scan as a scalar subquery, so the estimate is
-    the exact count and every keyword at or above the support is listed.
+    total is summed from those counts in a scalar subquery that reuses the
+    same aggregation, so the estimate is the exact count and every keyword at
+    or above the support is listed.
     """
     e = distinct_events(events.where(F.col("token").startswith(KEYWORD_MARK)).select("line_id", "token"))
     per = e.groupBy(token_value("token").alias("keyword")).agg(F.count(F.lit(1)).alias("n"))
-    total = e.select(F.count(F.lit(1))).scalar()
+    total = per.select(F.sum("n")).scalar()
     return per.where(F.col("n") >= total * support).select(
         "keyword", F.col("n").cast("double").alias("events_estimate")
     )
