@@ -8,8 +8,10 @@ the operators of `trailfold.operators`; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailfold.operators import activity, approx, cooccurrence, graph, ingest, parse, profiles, segments
+from trailfold.sources import textlogs
 from trailfold.sources.tables import Tables
 
 
@@ -324,3 +326,18 @@ def approx_top_keywords(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_profile_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.profile_length_quantiles(profiles_capped(spark, root))
+
+
+# Straight from log files ---------------------------------------------------
+
+
+def profiles_from_text(spark: SparkSession, paths, cap: int | None = profiles.DEFAULT_CAP) -> DataFrame:
+    """Capped profiles straight from raw text or gzip log files.
+
+    Lines fold in file order (file path, split, position); chunks are the
+    input splits, so a hot visitor is folded split by split.
+    """
+    raw = textlogs.read_text_logs(spark, paths).withColumnRenamed("seq", "line_id")
+    acts = parse.accepted_events(raw.select("line_id", "line"))
+    order = ([F.col("line_id")], F.struct(F.col("line_id.file"), F.col("line_id.block")))
+    return profiles.profile_table(profiles.build_profiles(acts, cap=cap, order=order))
