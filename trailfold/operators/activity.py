@@ -28,8 +28,15 @@ SECONDS_PER_DAY = 86400
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per line_id (copies of a line are identical rows)."""
-    return events.dropDuplicates(["line_id"])
+    """One row per line_id.
+
+    Copies of a delivered line are identical in every column, and every
+    column here is computed from the row alone, so a plain distinct over the
+    row is the same as keeping one row per line_id. It plans as a hash
+    aggregation with map-side combining, where dropping duplicates by one
+    key would sort every row to pick the other columns.
+    """
+    return events.distinct()
 
 
 def with_event_time(events: DataFrame, text_col: str = "log_time") -> DataFrame:
