@@ -11,9 +11,10 @@ from trailfold.plans import jobs
 from trailfold.streaming import jobs as sj
 
 
-def _landing(spark, data_dir, scratch, name, parts=4):
+def _landing(spark, data_dir, scratch, name, parts=4, only=None):
     """Write the sf0.001 log lines as `parts` delivery files in line_id order,
-    with every re-delivered copy moved into the following delivery."""
+    with every re-delivered copy moved into the following delivery. `only`
+    limits which deliveries are written now (the rest can follow later)."""
     root = os.path.join(data_dir, "sf0.001")
     lines = jobs.scan_logs(spark, root)
     w = F.row_number().over(__import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("line_id").orderBy("line_no"))
@@ -25,6 +26,8 @@ def _landing(spark, data_dir, scratch, name, parts=4):
     pdf = numbered.withColumn("_b", F.least(batch, F.lit(parts))).toPandas()
     os.makedirs(folder, exist_ok=True)
     for b in sorted(pdf["_b"].unique()):
+        if only is not None and b not in only:
+            continue
         part = pdf[pdf["_b"] == b].drop(columns=["_copy", "_b"])
         spark.createDataFrame(part, lines.schema).coalesce(1).write.parquet(os.path.join(folder, f"d{b:03d}"))
     return os.path.join(scratch, name), root
@@ -62,3 +65,14 @@ def test_hourly_stream_totals(spark, data_dir, scratch):
     # Closed hours never hold more events than the batch count for that hour.
     daily = jobs.action_counts_daily(spark, root).agg(F.sum("events")).first()[0]
     assert got.agg(F.sum("events")).first()[0] <= daily
+
+
+def test_profiles_stream_picks_up_later_deliveries(spark, data_dir, scratch):
+    land, root = _landing(spark, data_dir, scratch, "late", only={0, 1})
+    state = os.path.join(scratch, "late_state")
+    sj.profiles_streaming(spark, land, state_dir=state, max_files_per_trigger=1)
+    # The remaining deliveries (holding re-delivered copies of earlier lines)
+    # arrive after the stop; the next run continues from the saved state.
+    _landing(spark, data_dir, scratch, "late", only={2, 3, 4})
+    after = sj.profiles_streaming(spark, land, state_dir=state, max_files_per_trigger=1)
+    assert rows_of_spark(after) == rows_of_spark(jobs.profiles_capped(spark, root))
