@@ -20,10 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-APP_PREFIX = "a:"
-USER_PREFIX = "u:"
-
-
 def _sym(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
@@ -87,36 +83,39 @@ def identity_clusters(events: DataFrame) -> DataFrame:
 
     cluster_id is the smallest visitor key of the component by code point;
     a visitor without accounts is a cluster of its own.
+
+    Account nodes are contracted first: every account is replaced by the
+    smallest visitor it was seen with, which turns the two-sided graph into
+    a visitor-only graph with the same components and usually far fewer
+    edges, so the star rounds start close to the answer.
     """
     visitors = events.select("app_id").distinct()
-    links = (
-        events.where(F.col("user_id").isNotNull())
-        .select(
-            F.concat(F.lit(APP_PREFIX), "app_id").alias("u"),
-            F.concat(F.lit(USER_PREFIX), "user_id").alias("v"),
-        )
-        .distinct()
+    links = events.where(F.col("user_id").isNotNull()).select("app_id", "user_id").distinct()
+    anchor = links.groupBy("user_id").agg(F.min("app_id").alias("anchor"))
+    edges = (
+        links.join(anchor, "user_id")
+        .where(F.col("app_id") != F.col("anchor"))
+        .select(F.col("app_id").alias("u"), F.col("anchor").alias("v"))
+    )
+    comp = star_components(edges)
+    root_of = comp.select(F.col("node").alias("app_id"), F.col("root").alias("cluster_id"))
+    member = visitors.join(root_of, "app_id", "left").select(
+        "app_id", F.coalesce("cluster_id", "app_id").alias("cluster_id")
     )
-    comp = star_components(links)
-    # 'a:' sorts before 'u:', so every component's root is its smallest
-    # visitor node.
-    sizes = comp.groupBy("root").agg(
-        F.count_if(F.col("node").startswith(APP_PREFIX)).alias("visitors"),
-        F.count_if(F.col("node").startswith(USER_PREFIX)).alias("accounts"),
+    accounts = (
+        anchor.join(root_of.withColumnRenamed("app_id", "anchor"), "anchor", "left")
+        .select(F.coalesce("cluster_id", "anchor").alias("cluster_id"))
+        .groupBy("cluster_id")
+        .agg(F.count(F.lit(1)).alias("accounts"))
     )
-    members = (
-        comp.where(F.col("node").startswith(APP_PREFIX))
-        .join(sizes, "root")
+    sizes = member.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("visitors"))
+    return (
+        member.join(sizes, "cluster_id")
+        .join(accounts, "cluster_id", "left")
         .select(
-            F.substring("node", len(APP_PREFIX) + 1, 1 << 30).alias("app_id"),
-            F.substring("root", len(APP_PREFIX) + 1, 1 << 30).alias("cluster_id"),
-            "visitors",
-            "accounts",
+            "app_id",
+            "cluster_id",
+            F.col("visitors").cast("long").alias("visitors"),
+            F.coalesce("accounts", F.lit(0)).cast("long").alias("accounts"),
         )
     )
-    return visitors.join(members, "app_id", "left").select(
-        "app_id",
-        F.coalesce("cluster_id", "app_id").alias("cluster_id"),
-        F.coalesce("visitors", F.lit(1)).cast("long").alias("visitors"),
-        F.coalesce("accounts", F.lit(0)).cast("long").alias("accounts"),
-    )
