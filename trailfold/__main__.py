@@ -4,8 +4,8 @@
     python -m trailfold run profiles_capped --tables /data/day --out /data/out/profiles
     python -m trailfold nightly --lines /data/day/log_lines.parquet --out /data/out --run-id 42
 
-`run` writes any job of `trailfold.plans.jobs` as Parquet (overwriting the
-output folder). `nightly` runs the staged nightly job with quarantine,
+`run` writes any job of `trailfold.plans.jobs` as Parquet to a new output
+folder (an existing folder is refused, never replaced). `nightly` runs the staged nightly job with quarantine,
 profiles and run report. Use spark-submit options for cluster settings.
 """
 
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = build_session()
     if args.cmd == "run":
-        getattr(jobs, args.job)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        getattr(jobs, args.job)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
     else:
         print(json.dumps(nightly.run_profile_job(spark, args.lines, args.out, args.run_id)))
 

@@ -13,9 +13,9 @@ their results current:
   re-delivered line changes nothing and the state never grows past the cap.
 
 Every query writes through a checkpoint folder: after a stop it resumes from
-the last committed batch, and batch outputs are written under
-`epoch=<batch id>` (overwritten if a batch is replayed), so nothing is lost
-or counted twice.
+the last committed batch, and batch outputs are appended under
+`epoch=<batch id>`; a replayed batch repeats identical rows, which the
+readers drop, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -147,8 +147,10 @@ def profiles(lines: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
 
 
 def _epoch_writer(out_dir: str):
+    # Appends only: a batch replayed after a failure writes the same rows
+    # again into its epoch folder, and the readers below drop such repeats.
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"epoch={epoch_id}"))
+        batch.write.mode("append").parquet(os.path.join(out_dir, f"epoch={epoch_id}"))
 
     return write
 
@@ -178,7 +180,7 @@ def latest_epoch(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """The rows of the last batch written by an epoch writer (complete mode)."""
     df = spark.read.schema(schema + ", epoch long").parquet(out_dir)
     last = df.select(F.max("epoch")).scalar()
-    return df.where(F.col("epoch") == last).drop("epoch")
+    return df.where(F.col("epoch") == last).drop("epoch").distinct()
 
 
 def latest_per_key(spark: SparkSession, out_dir: str, schema: str, key: str) -> DataFrame:
