@@ -53,3 +53,12 @@ def test_profiles_from_files(spark, folder):
 def test_no_match_fails(spark, folder):
     with pytest.raises(Exception):
         read_text_logs(spark, os.path.join(folder, "nothing-*.log")).count()
+
+
+def test_invalid_utf8_becomes_replacement(spark, scratch):
+    d = tempfile.mkdtemp(prefix="bad-utf8-", dir=scratch)
+    # A deliberately damaged byte in the product field, made up for the test.
+    with open(os.path.join(d, "access.log"), "wb") as f:
+        f.write(b"u,c,v3,-,t,GET,P\xff1,200,-,-\n")
+    got = jobs.profiles_from_text(spark, os.path.join(d, "*")).collect()
+    assert [(r.app_id, r.profile) for r in got] == [("v3", "!!P�1")]
