@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailfold.session import ensure_checkpoint_dir
+
 def _sym(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
@@ -61,6 +63,7 @@ def star_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     several times, so every round is checkpointed: that keeps the plan from
     growing per round and bounds recomputation after a lost executor.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     e = edges.where(F.col("u") != F.col("v")).distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()

@@ -131,13 +131,11 @@ def _chunk_summaries(
         F.coalesce(F.sum(F.when(fresh_rest, F.col(_W))), F.lit(0)).cast("long").alias("_rest_w"),
         F.min("_o0").alias("_start"),
     ]
-    item = F.struct(F.col(_ORD).alias("o"), F.col(_V).alias("v"), F.col(_W).alias("w"))
-    if not collect:
-        pass
-    elif cap is None:
+    if collect and cap is None:
+        item = F.struct(F.col(_ORD).alias("o"), F.col(_V).alias("v"))
         rest = F.array_sort(F.collect_list(F.when(fresh_rest, item)))
         aggs.append(F.transform(rest, lambda x: x["v"]).alias("_rest_vals"))
-    else:
+    elif collect:
         # Every fresh value adds at least `min_weight` units and a value is
         # appended only while P <= cap + 1, so at most
         # (cap + 1) // min_weight + 1 values are appended in total; one more

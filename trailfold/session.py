@@ -39,3 +39,22 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for state")
     return os.path.join(base.rstrip("/"), "trailfold", purpose, uuid.uuid4().hex)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The reliable checkpoint folder, taken from `spark.checkpoint.dir`.
+
+    Iterative jobs cut their lineage with `DataFrame.checkpoint()`, which
+    needs the SparkContext's checkpoint folder. When only the session setting
+    is present it is applied to the context; with neither, the job stops
+    rather than fall back to a machine-local folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared folder")
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir()
