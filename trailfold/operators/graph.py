@@ -29,11 +29,12 @@ def _sym(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     s = _sym(edges)
     m = s.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Repeated edges are harmless here: the small-star step that always
+    # follows takes minima and returns a distinct edge set.
     return (
         s.where(F.col("v") > F.col("u"))
         .join(m, "u")
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
     )
 
 
