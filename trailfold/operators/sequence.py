@@ -77,7 +77,13 @@ def _prepare(
     if user is not None:
         cols.append(user.alias(_U))
     cols += [F.col(c) for c in carry]
-    return df.select(*cols)
+    # Rows without a key or chunk cannot be folded (and a join on them
+    # would drop them); filtering here, once, also keeps every later branch
+    # over these rows identical so Spark can share their shuffle.
+    present = F.col(_CHUNK).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return df.select(*cols).where(present)
 
 
 def _differs(prev: Column, cur: Column) -> Column:
@@ -116,6 +122,7 @@ def _chunk_summaries(
     collect: bool = True,
     min_weight: int = 1,
     user_test=None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Level 1 aggregate: one row per (key, chunk).
 
@@ -131,6 +138,8 @@ def _chunk_summaries(
         F.coalesce(F.sum(F.when(fresh_rest, F.col(_W))), F.lit(0)).cast("long").alias("_rest_w"),
         F.min("_o0").alias("_start"),
     ]
+    if carry:
+        aggs.append(F.max(F.struct(*carry)).alias("_carried"))
     if collect and cap is None:
         item = F.struct(F.col(_ORD).alias("o"), F.col(_V).alias("v"))
         rest = F.array_sort(F.collect_list(F.when(fresh_rest, item)))
@@ -282,10 +291,16 @@ def annotate_fold(
     """
     prepared = _prepare(df, keys, order, chunk, value, None, carry, weight)
     a = _in_chunk(prepared, keys, is_new)
-    s = _across_chunks(_chunk_summaries(a, keys, False, None, collect=False), keys, is_new).select(
-        *keys, _CHUNK, "_prev_last", "_first_fresh", "_offset"
+    summaries = _chunk_summaries(a, keys, False, None, collect=False, carry=carry)
+    s = _across_chunks(summaries, keys, is_new).select(
+        *keys, _CHUNK, "_prev_last", "_first_fresh", "_offset", "_carried"
     )
-    j = a.join(s, on=[*keys, _CHUNK], how="inner")
+    # Sort-merge join: the rows are already partitioned and sorted by
+    # (key, chunk) from the level-1 window, so only the chunk table moves.
+    # The always-true test on `_carried` keeps the carried columns in the
+    # summary branch, so both branches read the same shuffled rows and Spark
+    # runs that shuffle (and the scan and parse below it) once.
+    j = a.join(s.hint("merge"), on=[*keys, _CHUNK], how="inner").where(F.col("_carried").isNotNull())
     first = F.col("_is_first")
     first_part = F.when(F.col("_first_fresh"), F.col("_first_w")).otherwise(0)
     return j.select(
