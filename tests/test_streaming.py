@@ -76,3 +76,23 @@ def test_profiles_stream_picks_up_later_deliveries(spark, data_dir, scratch):
     _landing(spark, data_dir, scratch, "late", only={2, 3, 4})
     after = sj.profiles_streaming(spark, land, state_dir=state, max_files_per_trigger=1)
     assert rows_of_spark(after) == rows_of_spark(jobs.profiles_capped(spark, root))
+
+
+def test_hourly_closed_hours_are_exact(spark, data_dir):
+    # One delivery: nothing arrives behind the watermark, so every hour the
+    # watermark closes must hold exactly the batch count for that hour.
+    root = os.path.join(data_dir, "sf0.001")
+    got = sj.streaming_hourly_actions(spark, root)
+    ev = jobs._events(spark, root, keep=("log_time",)).distinct()
+    from trailfold.operators.activity import with_event_time
+    from trailfold.functions.strings import token_kind
+
+    batch = (
+        with_event_time(ev)
+        .where(F.col("event_time").isNotNull())
+        .groupBy(F.date_trunc("hour", "event_time").alias("hour_start"), token_kind("token").alias("kind"))
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    emitted = got.select("hour_start", "kind", "events")
+    assert emitted.count() > 0
+    assert emitted.exceptAll(batch).count() == 0
