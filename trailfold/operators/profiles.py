@@ -29,6 +29,8 @@ from trailfold.operators.sequence import (
 
 # Order value that sorts after every event time (in epoch seconds).
 _AFTER_ALL_TIMES = 1 << 40
+# Order value that sorts after every stored row id.
+_LAST_ROW = (1 << 63) - 1
 
 
 def _arrival(bits: int) -> tuple[list[Column], Column]:
@@ -239,7 +241,9 @@ def upsert_profiles(
     return fold_values(
         rows,
         ["app_id"],
-        [F.col("_batch"), F.col("row_id")],
+        # Stored rows by row_id, the new profile after all of them; one long
+        # keeps the sort on a single primitive key.
+        [F.when(F.col("_batch") == 1, F.lit(_LAST_ROW)).otherwise(F.col("row_id"))],
         chunk,
         F.col("profile"),
         user=F.col("user_id"),
