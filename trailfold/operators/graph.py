@@ -48,30 +48,29 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """One job: do two distinct edge sets hold exactly the same edges?"""
-    x = a.select("u", "v", F.lit(True).alias("_a"))
-    y = b.select("u", "v", F.lit(True).alias("_b"))
-    diff = x.join(y, ["u", "v"], "full_outer").where(F.col("_a").isNull() | F.col("_b").isNull())
-    return diff.isEmpty()
+def _signature(edges: DataFrame) -> tuple:
+    """Count and two independent hash sums of a set of distinct edges."""
+    one, two = F.xxhash64("u", "v"), F.xxhash64("v", F.lit(1), "u")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(one), F.bit_xor(two)).first())
 
 
 def star_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Map every node with an edge to the smallest node of its component.
 
-    `edges` has string columns (u, v). Output: (node, root). Stops when a
+    `edges` has columns (u, v) of one type. Output: (node, root). Stops when a
     round leaves the edge set unchanged. Each round reads its input edges
     several times, so every round is checkpointed: that keeps the plan from
     growing per round and bounds recomputation after a lost executor.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.where(F.col("u") != F.col("v")).distinct().checkpoint()
+    before = _signature(e)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        done = _same_edges(e, nxt)
-        e = nxt
-        if done:
+        e = _small_star(_large_star(e)).checkpoint()
+        after = _signature(e)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # At convergence every edge joins a node to its component's minimum.
