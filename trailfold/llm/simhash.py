@@ -15,8 +15,8 @@ Hamming distance is.
 
 Many texts share few fingerprints, so links are searched between distinct
 fingerprints only. A crowded join key (thousands of near copies of one page)
-is dealt into blocks; every pair of blocks meets in one task, which returns a
-spanning forest of its links and not all the pairs.
+is dealt into blocks; every pair of blocks meets in one task, which returns each
+component as a star and not all the pairs.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ BYTES = 8
 HASH_SEED = 42
 #: Fingerprints that one block of a crowded join key holds.
 BLOCK = 1024
+#: Links that one task reduces at a time.
+PART = 1_000_000
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -115,7 +117,7 @@ def _join_keys(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def _link_blocks(max_bits: int):
-    """Spanning forests of the links within groups of fingerprints."""
+    """The components within groups of fingerprints, each as a star."""
     budgets = np.array(chain_budgets(max_bits))
 
     def viable(diff: np.ndarray) -> np.ndarray:
@@ -126,17 +128,20 @@ def _link_blocks(max_bits: int):
             ok |= (np.cumsum(np.roll(per_byte, -start, axis=1), axis=1) <= budgets).all(axis=1)
         return ok
 
-    def forest(prints: np.ndarray):
-        """Breadth first: each print is compared once with those not yet reached."""
+    def stars(prints: np.ndarray):
+        """Each linked print with the first one of its component.
+
+        Breadth first: a print is compared once with those not yet reached.
+        """
         left = prints
         while len(left) > 1:
-            queue, left = [left[0]], left[1:]
+            first, queue, left = left[0], [left[0]], left[1:]
             while queue and len(left):
                 one = queue.pop()
                 close = np.flatnonzero(np.bitwise_count(left ^ one) <= max_bits)
                 close = close[viable(left[close] ^ one)]
                 for other in left[close]:
-                    yield int(one), int(other)
+                    yield int(first), int(other)
                 queue += list(left[close])
                 left = np.delete(left, close)
 
@@ -145,7 +150,7 @@ def _link_blocks(max_bits: int):
             links = [
                 pair
                 for group in batch.column(0).to_pylist()
-                for pair in forest(np.array(group, np.int64).view(np.uint64))
+                for pair in stars(np.array(group, np.int64).view(np.uint64))
             ]
             pairs = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
@@ -177,6 +182,34 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     return groups.mapInArrow(_link_blocks(max_bits), "a long, b long")
 
 
+def _contract(batches):
+    """Components of one part of the links, each as a star around one member."""
+    root: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        while (up := root.setdefault(x, x)) != x:
+            root[x] = x = root[up]
+        return x
+
+    for batch in batches:
+        for a, b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            a, b = find(a), find(b)
+            root[max(a, b)] = min(a, b)
+    pairs = [(x, find(x)) for x in list(root) if root[x] != x]
+    yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["u", "v"])
+
+
+def contracted(edges: DataFrame) -> DataFrame:
+    """Links with the same components as those given, but far fewer.
+
+    Parts of at most PART links are reduced on their own, so that little is
+    left for the rounds that join components across parts.
+    """
+    edges = edges.checkpoint()
+    parts = -(-edges.count() // PART) or 1
+    return edges.repartition(parts).mapInArrow(_contract, "u long, v long")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -189,8 +222,8 @@ def near_duplicates(
     ensure_checkpoint_dir(docs.sparkSession)
     rows = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
     prints = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    edges = links(prints.select("fp"), max_bits).select(F.col("a").alias("u"), F.col("b").alias("v"))
-    member = star_components(edges).select(F.col("node").alias("fp"), "root")
+    edges = links(prints.select("fp"), max_bits)
+    member = star_components(contracted(edges)).select(F.col("node").alias("fp"), "root")
     grouped = prints.join(member, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     component = grouped.join(smallest, "root").select("fp", "component_id")
