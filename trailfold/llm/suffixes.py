@@ -40,6 +40,8 @@ LENGTH = 200
 PICKS = (32, 180, LENGTH)
 #: Bytes of a text handled at a time, and the bits that hold a place in them.
 STEP, PLACE_BITS = 1 << 20, 21
+#: Texts whose suffixes are sorted in one place to find the splitters, about.
+SAMPLE_DOCS = 2000
 #: Below this many suffixes a range is sorted by column and not split further.
 SMALL = 4096
 
@@ -77,46 +79,82 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[:count], forward[width - 1 : width - 1 + count])
 
 
-def window_runs(text: bytes, first: int, end: int, pick: int) -> np.ndarray:
-    """Rows (first window, end, hash of the picked string) for windows first to end."""
+def window_runs(text: bytes, doubt: list[int], pick: int) -> np.ndarray:
+    """Rows (first window, end, hash of the picked string) of the runs in doubt.
+
+    `doubt` holds disjoint ranges of windows, flattened.
+    """
     rows = []
-    for at in range(first, end, STEP):
-        count = min(STEP, end - at)
+    for at in range(doubt[0], doubt[-1], STEP):
+        count = min(STEP, doubt[-1] - at)
         hashes = string_hashes(np.frombuffer(text, np.uint8, count + LENGTH - 1, at), pick)
         place = np.arange(len(hashes), dtype=np.uint64)
         ranked = hashes >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | place
         best = sliding_minimum(ranked, LENGTH - pick + 1) & np.uint64((1 << PLACE_BITS) - 1)
-        starts = np.flatnonzero(np.r_[True, best[1:] != best[:-1]])
-        picked = hashes[best[starts].astype(np.int64)].view(np.int64)
-        rows.append(np.stack([starts + at, np.r_[starts[1:], count] + at, picked], axis=1))
-    return np.concatenate(rows) if rows else np.zeros((0, 3), np.int64)
-
-
-def _suffixes(pick: int, columns: dict[str, str]):
-    """The sampled suffixes of the windows in doubt of each text."""
+        new = np.r_[True, best[1:] != best[:-1], True]
+        bounds = np.clip(np.array(doubt) - at, 0, count)
+        new[bounds] = True
+        starts = np.flatnonzero(new)
+        inside = np.searchsorted(bounds, starts[:-1], side="right") % 2 == 1
+        first, end = starts[:-1][inside], starts[1:][inside]
+        picked = hashes[best[first].astype(np.int64)].view(np.int64)
+        rows.append(np.stack([first + at, end + at, picked], axis=1))
+    return np.concatenate(rows)
+
+
+def sampled_suffixes(text: bytes, doubt: list[int], pick: int) -> np.ndarray:
+    """Rows (picked string, body, first window, end) of a text's runs in doubt."""
+    runs, view = window_runs(text, doubt, pick), memoryview(text)
+    body = [xxhash.xxh3_64_intdigest(view[a : b + LENGTH - 1]) for a, b in runs[:, :2].tolist()]
+    return np.column_stack([runs[:, 2], np.array(body, np.uint64).view(np.int64), runs[:, :2]])
+
+
+def _suffixes(pick: int, splitters: np.ndarray, columns: dict[str, str]):
+    """The suffixes of all texts, each with the range that its tokens fall in."""
+    steps = np.rec.fromarrays(splitters.T, names="picked,body")
+
+    def dealt(found: list[np.ndarray], ids: list, keys: list):
+        rows = np.concatenate(found)
+        of = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        tokens = np.rec.fromarrays(rows[:, :2].T, dtype=steps.dtype)
+        low, high = (np.searchsorted(steps, tokens, side=side) for side in ("left", "right"))
+        # A token that fills several ranges is spread over them.
+        spread = low + (rows[:, 2] + of) % (high - low + 1)
+        same = pa.array(ids, pa.int64()).take(pa.array(of)), np.array(keys, np.int32)[of]
+        return record_batch(columns, (spread, rows[:, 0], rows[:, 1], *same, rows[:, 2], rows[:, 3]))
 
     def run(batches):
-        unpack = zstandard.ZstdDecompressor().decompress
+        unpack, found, ids, keys, size = zstandard.ZstdDecompressor().decompress, [], [], [], 0
         for batch in batches:
-            for at in range(batch.num_rows):
-                doc_id, text_key, packed, doubt = (c[at].as_py() for c in batch.columns)
-                text = unpack(packed)
-                runs = [window_runs(text, a, b, pick) for a, b in zip(doubt[::2], doubt[1::2], strict=True)]
-                if not runs:
-                    continue
-                first, end, picked = np.concatenate(runs).T
-                view = memoryview(text)
-                body = np.fromiter(
-                    (xxhash.xxh3_64_intdigest(view[a : b + LENGTH - 1]) for a, b in zip(first.tolist(), end.tolist(), strict=True)),
-                    np.uint64,
-                    len(first),
-                ).view(np.int64)
-                same = [doc_id] * len(first), [text_key] * len(first)
-                yield record_batch(columns, (picked, body, *same, first, end))
+            for doc_id, key, packed, doubt in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if doubt:
+                    found.append(sampled_suffixes(unpack(packed), doubt, pick))
+                    ids.append(doc_id)
+                    keys.append(key)
+                    size += len(found[-1])
+                if size >= 1 << 16:
+                    yield dealt(found, ids, keys)
+                    found, ids, keys, size = [], [], [], 0
+        if found:
+            yield dealt(found, ids, keys)
 
     return run
 
 
+def sampled_splitters(state: DataFrame, pick: int, ranges: int) -> np.ndarray:
+    """Tokens that divide the suffixes of about SAMPLE_DOCS texts into even ranges."""
+    columns = {"picked": "long", "body": "long"}
+
+    def step(packed, doubts):
+        unpack = zstandard.ZstdDecompressor().decompress
+        found = [sampled_suffixes(unpack(t), d, pick)[:, :2] for t, d in zip(packed, doubts, strict=True) if d]
+        return np.concatenate([np.zeros((0, 2), np.int64), *found]).T
+
+    tokens = map_columns(state.select("packed", "doubt"), step, columns).toPandas().to_numpy()
+    tokens = tokens[np.lexsort(tokens.T[::-1])]
+    return tokens[[len(tokens) * k // ranges for k in range(1, ranges)]] if len(tokens) else np.zeros((0, 2), np.int64)
+
+
 def multikey_quicksort(columns: list[np.ndarray], rows: np.ndarray | None = None) -> np.ndarray:
     """Order of the rows by the first column, then the next, and so on.
 
@@ -149,7 +187,7 @@ def _compare(columns: dict[str, str]):
         table = pa.Table.from_batches(list(batches))
         if not table.num_rows:
             return
-        picked, body = (table.column(k).to_numpy() for k in (0, 1))
+        picked, body = (table.column(k).to_numpy() for k in (1, 2))
         order = multikey_quicksort([picked, body])
         picked, body = picked[order], body[order]
         new_pick = np.r_[True, picked[1:] != picked[:-1]]
@@ -171,11 +209,10 @@ def _compare(columns: dict[str, str]):
     return run
 
 
-def repeated_suffixes(suffixes: DataFrame) -> DataFrame:
+def repeated_suffixes(suffixes: DataFrame, ranges: int) -> DataFrame:
     """(doc_id, text_key, first, end, whole, doubt) of suffixes that are repeats or in doubt."""
-    # Splitting on all columns lets a token that many texts share span several ranges.
-    ranges = suffixes.repartitionByRange("picked", "body", "doc_id", "first")
     columns = {**SUFFIX, "whole": "boolean", "doubt": "boolean", "at_end": "boolean"}
+    ranges = suffixes.repartitionById(ranges, F.col("range"))
     found = ranges.mapInArrow(_compare(columns), ddl(columns)).checkpoint()
     # Two suffixes for each range at most.
     ends = found.where("at_end").groupBy("picked", "body").agg((F.count(F.lit(1)) > 1).alias("met"))
@@ -184,7 +221,7 @@ def repeated_suffixes(suffixes: DataFrame) -> DataFrame:
     )
 
 
-SUFFIX = {"picked": "long", "body": "long", "doc_id": "long", "text_key": "int", "first": "int", "end": "int"}
+SUFFIX = {"range": "int", "picked": "long", "body": "long", "doc_id": "long", "text_key": "int", "first": "int", "end": "int"}
 STATE = {
     "doc_id": "long", "text_key": "int", "packed": "binary", "doubt": "array<int>", "repeats": "array<int>",
     "n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept_sha256": "string",
@@ -249,11 +286,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     each other like any other equal texts.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     state, results = _packed(docs, id_col, text_col), []
+    every = max(1, docs.count() // SAMPLE_DOCS)
+    sampled = F.pmod(F.xxhash64(id_col), F.lit(every)) == 0
+    sample = _packed(docs.where(sampled), id_col, text_col)
     for pick in PICKS:
-        suffixes = state.select("doc_id", "text_key", "packed", "doubt").mapInArrow(_suffixes(pick, SUFFIX), ddl(SUFFIX))
+        splitters = sampled_splitters(sample, pick, ranges)
+        suffixes = state.select("doc_id", "text_key", "packed", "doubt").mapInArrow(
+            _suffixes(pick, splitters, SUFFIX), ddl(SUFFIX)
+        )
         found = (
-            repeated_suffixes(suffixes)
+            repeated_suffixes(suffixes, ranges)
             .groupBy("doc_id", "text_key")
             .agg(F.collect_list(F.struct("first", "end", "whole", "doubt")).alias("found"))
             .select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"), "found")
@@ -264,4 +309,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         state = map_columns(joined, lambda *c, last=last: _settle(*c, last), STATE).checkpoint()
         results.append(state.where("packed is null").select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"))
         state = state.where("packed is not null")
+        sample = state.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
     return reduce(DataFrame.unionAll, results)
