@@ -85,7 +85,7 @@ def _top(df: DataFrame, order: list[Column], n: int, cols: list[str]) -> DataFra
 
 def top_products(events: DataFrame, n: int = 100) -> DataFrame:
     """The n products with the most distinct visitors (ties: events, then code)."""
-    e = distinct_events(events).where(F.col("token").startswith(PRODUCT_MARK))
+    e = distinct_events(events.select("line_id", "app_id", "token")).where(F.col("token").startswith(PRODUCT_MARK))
     per = e.groupBy(token_value("token").alias("product_id")).agg(
         F.count_distinct("app_id").alias("visitors"), F.count(F.lit(1)).alias("events")
     )
@@ -95,7 +95,7 @@ def top_products(events: DataFrame, n: int = 100) -> DataFrame:
 
 def top_keywords(events: DataFrame, n: int = 100) -> DataFrame:
     """The n most frequent search keywords (ties: visitors, then keyword)."""
-    e = distinct_events(events).where(F.col("token").startswith(KEYWORD_MARK))
+    e = distinct_events(events.select("line_id", "app_id", "token")).where(F.col("token").startswith(KEYWORD_MARK))
     per = e.groupBy(token_value("token").alias("keyword")).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("app_id").alias("visitors")
     )
@@ -104,7 +104,7 @@ def top_keywords(events: DataFrame, n: int = 100) -> DataFrame:
 
 
 def category_visitor_counts(events: DataFrame) -> DataFrame:
-    e = distinct_events(events).where(F.col("token").startswith(CATEGORY_MARK))
+    e = distinct_events(events.select("line_id", "app_id", "token")).where(F.col("token").startswith(CATEGORY_MARK))
     return e.groupBy(token_value("token").alias("category_code")).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("app_id").alias("visitors")
     )
@@ -167,34 +167,58 @@ def visitor_summary(events: DataFrame) -> DataFrame:
     )
 
 
+def active_days(events: DataFrame) -> DataFrame:
+    """Distinct (app_id, event_date) of events with a readable time."""
+    e = with_event_time(events.select("app_id", "log_time")).where(F.col("event_time").isNotNull())
+    return e.select("app_id", utc_date("event_time").alias("event_date")).distinct()
+
+
+def visitor_retention(events: DataFrame) -> DataFrame:
+    """How many visitors of each first-seen day come back so many days later."""
+    first = F.min("event_date").over(Window.partitionBy("app_id"))
+    days = active_days(events).select(first.alias("cohort_date"), F.date_diff("event_date", first).alias("day_no"))
+    counts = days.groupBy("cohort_date", "day_no").agg(F.count(F.lit(1)).alias("visitors"))
+    # Every visitor of a cohort is active on its day 0.
+    size = F.max("visitors").over(Window.partitionBy("cohort_date"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", F.col("visitors") / F.col("cohort_size"))
+
+
+def keyword_variants(events: DataFrame, keyword_col: str = "f9") -> DataFrame:
+    """Keywords written in several ways that differ in case or outer spaces only."""
+    e = distinct_events(events.select("line_id", "token", keyword_col)).where(F.col("token").startswith(KEYWORD_MARK))
+    spellings = e.groupBy(F.lower(token_value("token")).alias("keyword"), F.col(keyword_col).alias("variant")).agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    several = F.count(F.lit(1)).over(Window.partitionBy("keyword")) > 1
+    return spellings.withColumn("_several", several).where("_several").drop("_several")
+
+
 def new_visitors_daily(events: DataFrame) -> DataFrame:
     """Per UTC day: visitors first seen that day, and visitors active that day."""
-    e = with_event_time(distinct_events(events)).where(F.col("event_time").isNotNull())
-    days = e.select("app_id", utc_date("event_time").alias("event_date"))
+    days = active_days(events)
     first = (
         days.groupBy("app_id")
         .agg(F.min("event_date").alias("event_date"))
         .groupBy("event_date")
         .agg(F.count(F.lit(1)).alias("new_visitors"))
     )
-    active = days.groupBy("event_date").agg(F.count_distinct("app_id").alias("active_visitors"))
+    active = days.groupBy("event_date").agg(F.count(F.lit(1)).alias("active_visitors"))
     return first.join(active, "event_date", "left")
 
 
 def late_arrivals(events: DataFrame, min_delay_seconds: int = 3600) -> DataFrame:
     """Accepted lines received more than `min_delay_seconds` after their event time."""
     e = with_event_time(distinct_events(events)).where(F.col("event_time").isNotNull())
-    delay = F.floor(
-        (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("event_time"))) / 1_000_000
-    ).cast("long")
-    return e.select(
-        "line_id", "source_file", "event_time", "received_at", delay.alias("delay_seconds")
-    ).where(F.col("delay_seconds") > min_delay_seconds)
+    delay = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("event_time"))
+    # The whole delay decides; only the reported seconds are rounded down.
+    return e.where(delay > min_delay_seconds * 1_000_000).select(
+        "line_id", "source_file", "event_time", "received_at", F.floor(delay / 1_000_000).cast("long").alias("delay_seconds")
+    )
 
 
 def hot_visitors(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Visitor keys holding at least `min_share` of all accepted events."""
-    e = distinct_events(events)
+    e = distinct_events(events.select("line_id", "app_id"))
     per = e.groupBy("app_id").agg(F.count(F.lit(1)).alias("events"))
     # The total is summed from the per-visitor counts, so the scalar subquery
     # reuses the same aggregation instead of scanning the input again.

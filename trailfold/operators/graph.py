@@ -92,8 +92,11 @@ def identity_clusters(events: DataFrame) -> DataFrame:
     a visitor-only graph with the same components and usually far fewer
     edges, so the star rounds start close to the answer.
     """
-    visitors = events.select("app_id").distinct()
-    links = events.where(F.col("user_id").isNotNull()).select("app_id", "user_id").distinct()
+    ensure_checkpoint_dir(events.sparkSession)
+    # Everything below derives from these pairs, so the events are read once.
+    pairs = events.select("app_id", "user_id").distinct().checkpoint()
+    visitors = pairs.select("app_id").distinct()
+    links = pairs.where(F.col("user_id").isNotNull())
     anchor = links.groupBy("user_id").agg(F.min("app_id").alias("anchor"))
     edges = (
         links.join(anchor, "user_id")

@@ -236,6 +236,14 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return activity.late_arrivals(_events(spark, root, keep=("log_time", "received_at", "source_file")))
 
 
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    return activity.visitor_retention(_events(spark, root, keep=("log_time",)))
+
+
+def keyword_variants(spark: SparkSession, root: str) -> DataFrame:
+    return activity.keyword_variants(_events(spark, root, keep_fields=(9,)))
+
+
 def hot_visitors(spark: SparkSession, root: str) -> DataFrame:
     return activity.hot_visitors(_events(spark, root))
 

@@ -59,7 +59,7 @@ ev AS (
     CASE WHEN f[7] <> '-' THEN f[7] END AS product_id,
     CASE WHEN f[7] = '-' AND f[9] <> '-' THEN f[9] END AS category_code,
     CASE WHEN f[7] = '-' AND f[9] = '-' AND f[10] <> '-' THEN {_jtrim('f[10]')} END AS keyword,
-    f[2] AS f1, f[9] AS f8
+    f[2] AS f1, f[9] AS f8, f[10] AS f9
   FROM cls
 ),
 tok AS (
@@ -81,7 +81,7 @@ parsed AS (
   SELECT * FROM verdict WHERE ten AND has_action
 ),
 acts AS (
-  SELECT line_id, source_file, received_at, app_id, user_id, token, log_time, ip, f1, f8,
+  SELECT line_id, source_file, received_at, app_id, user_id, token, log_time, ip, f1, f8, f9,
          {_event_time('log_time')} AS event_time
   FROM verdict WHERE reason IS NULL
 ),
@@ -347,7 +347,23 @@ SELECT line_id, source_file, event_time, received_at,
   CAST(floor((epoch_us(received_at) - epoch_us(event_time::TIMESTAMPTZ)) / 1000000) AS BIGINT) AS delay_seconds
 FROM dev
 WHERE event_time IS NOT NULL
-  AND floor((epoch_us(received_at) - epoch_us(event_time::TIMESTAMPTZ)) / 1000000) > 3600"""
+  AND epoch_us(received_at) - epoch_us(event_time::TIMESTAMPTZ) > 3600000000"""
+
+VISITOR_RETENTION_SQL = _with(_CLASSIFIED) + """,
+days AS (SELECT DISTINCT app_id, event_date FROM kinds WHERE event_time IS NOT NULL),
+cohorts AS (SELECT app_id, min(event_date) AS cohort_date FROM days GROUP BY app_id),
+sizes AS (SELECT cohort_date, count(*) AS cohort_size FROM cohorts GROUP BY cohort_date)
+SELECT cohort_date, CAST(event_date - cohort_date AS INT) AS day_no, count(*) AS visitors, cohort_size,
+  count(*) / cohort_size AS retention
+FROM days JOIN cohorts USING (app_id) JOIN sizes USING (cohort_date)
+GROUP BY cohort_date, event_date, cohort_size"""
+
+KEYWORD_VARIANTS_SQL = _with(_CLASSIFIED) + """,
+spellings AS (
+  SELECT lower(value) AS keyword, f9 AS variant, count(*) AS events
+  FROM kinds WHERE kind = 'keyword' GROUP BY ALL
+)
+SELECT * FROM spellings QUALIFY count(*) OVER (PARTITION BY keyword) > 1"""
 
 HOT_VISITORS_SQL = _with(_CLASSIFIED) + """
 SELECT app_id, count(*) AS events, count(*) / (SELECT count(*) FROM dev) AS share

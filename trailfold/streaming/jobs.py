@@ -23,9 +23,9 @@ def _paths(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str,
 
 
 def _source(spark: SparkSession, root: str, max_files_per_trigger: int | None) -> DataFrame:
-    # A stream source must name a folder or a glob; the trailing '*' lets
-    # the table be either one Parquet file or a folder of delivery files.
-    path = os.path.join(root, "log_lines.parquet") + "*"
+    # A stream source must name a folder or a glob; the braces make this a
+    # glob, so the table may be one Parquet file or a folder of deliveries.
+    path = os.path.join(root, "{log_lines.parquet}")
     return logstream.read_line_stream(spark, path, max_files_per_trigger)
 
 
@@ -50,9 +50,12 @@ def streaming_dedup_lines(
 def streaming_hourly_actions(
     spark: SparkSession, root: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Closed hours; events dated after their arrival go to `<state>/misdated`."""
     ckpt, out = _paths(spark, "hourly_actions", state_dir)
     stream = logstream.hourly_actions(_source(spark, root, max_files_per_trigger))
     logstream.run_to_completion(stream, ckpt, sink_path=out)
+    misdated = logstream.misdated_actions(_source(spark, root, max_files_per_trigger))
+    logstream.run_to_completion(misdated, ckpt + "_misdated", sink_path=os.path.join(os.path.dirname(out), "misdated"))
     return spark.read.parquet(out)
 
 

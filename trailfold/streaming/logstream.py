@@ -4,8 +4,7 @@ Lines arrive as files in a landing folder (one file per delivery). The jobs
 read that folder as a stream with the declared log-line schema and keep
 their results current:
 
-* `dedup_lines`: each line_id passes once (watermarked de-duplication, so
-  the state only remembers recent line ids);
+* `dedup_lines`: each line_id passes once (the state holds a bit per id);
 * `reject_counts`: running count of distinct rejected lines per reason;
 * `hourly_actions`: accepted events per event-time hour and kind, emitted
   when the watermark closes the hour;
@@ -24,6 +23,7 @@ import os
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +36,6 @@ from trailfold.operators.parse import accepted_events, classify_lines
 from trailfold.operators.sequence import DEFAULT_CAP
 from trailfold.sources.tables import LOG_LINES_SCHEMA
 
-# How long a re-delivered copy of a line may trail the original (by
-# received_at) and still be recognised; older copies are dropped as late.
-DEFAULT_DEDUP_DELAY = "2 days"
 # How late an event may arrive (by event time) before its hour is closed.
 DEFAULT_EVENT_DELAY = "36 hours"
 
@@ -54,30 +51,61 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def dedup_lines(lines: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    return lines.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["line_id"])
+SEEN_BITS = 16
 
 
-def reject_counts(lines: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Running (reason, lines) over distinct rejected line ids."""
-    c = classify_lines(dedup_lines(lines, delay).select("line_id", "received_at", "line"))
-    return (
-        c.where(F.col("reason").isNotNull())
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("lines"))
+def _unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Rows of one range of line ids that no earlier row had; one bit per id is kept."""
+    if state.exists:
+        seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8))
+    else:
+        seen = np.zeros(1 << SEEN_BITS, np.uint8)
+    for rows in batches:
+        place = (rows["line_id"] & ((1 << SEEN_BITS) - 1)).to_numpy(np.int64)
+        new = (seen[place] == 0) & ~rows["line_id"].duplicated().to_numpy()
+        seen[place] = 1
+        yield rows[new].drop(columns="_ids")
+    state.update((np.packbits(seen).tobytes(),))
+
+
+def dedup_lines(lines: DataFrame) -> DataFrame:
+    """Each line_id once, however late and in whatever order its copies arrive.
+
+    The state is exact and small: a bit for every line id, in groups of 65,536
+    neighbouring ids, so no group grows with the stream.
+    """
+    grouped = lines.withColumn("_ids", F.shiftright("line_id", SEEN_BITS)).groupBy("_ids")
+    return grouped.applyInPandasWithState(
+        _unseen, lines.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
     )
 
 
+def reject_counts(lines: DataFrame) -> DataFrame:
+    """Running (reason, lines) over distinct rejected line ids."""
+    rejected = classify_lines(lines.select("line_id", "line")).where(F.col("reason").isNotNull())
+    # Only rejected ids are remembered, a small part of the stream.
+    once = rejected.select("line_id", "reason").dropDuplicates(["line_id"])
+    return once.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def rejected_stream(lines: DataFrame) -> DataFrame:
     """Rejected rows with their reason, for a quarantine sink."""
     c = classify_lines(lines)
     return c.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
 
+def _timed_events(lines: DataFrame) -> DataFrame:
+    kept = accepted_events(lines.select("line_id", "received_at", "line"), keep=("received_at", "log_time"))
+    return with_event_time(kept).where(F.col("event_time").isNotNull())
+
+
 def hourly_actions(lines: DataFrame, delay: str = DEFAULT_EVENT_DELAY) -> DataFrame:
-    """Accepted events per event-time hour and kind, closed by the watermark."""
-    ev = with_event_time(accepted_events(lines.select("line_id", "line"), keep=("log_time",)))
-    ev = ev.where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
+    """Accepted events per event-time hour and kind, closed by the watermark.
+
+    The time comes from the log text. Events dated after their arrival are
+    left to `misdated_actions`, so that one wrong date cannot close all hours.
+    """
+    ev = _timed_events(lines).where(F.col("event_time") <= F.col("received_at")).withWatermark("event_time", delay)
     ev = ev.dropDuplicatesWithinWatermark(["line_id"])
     hours = F.window("event_time", "1 hour")
     return ev.groupBy(hours.alias("hour"), token_kind("token").alias("kind")).agg(
@@ -90,6 +118,12 @@ def hourly_actions(lines: DataFrame, delay: str = DEFAULT_EVENT_DELAY) -> DataFr
     )
 
 
+def misdated_actions(lines: DataFrame) -> DataFrame:
+    """Accepted events whose time lies after their arrival, or has no arrival to compare."""
+    late = F.col("event_time") <= F.col("received_at")
+    return _timed_events(lines).where(~F.coalesce(late, F.lit(False)))
+
+
 # The per-visitor fold below runs in Python workers. Pickling this module's
 # functions by value means executors need pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
