@@ -119,11 +119,12 @@ def _previous(keys: DataFrame, shifts: tuple[int, ...]) -> DataFrame:
     return own.join(groups.withColumnRenamed("k", "g"), "g").select("k", F.coalesce("own", "before").alias("before"))
 
 
-def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
-    """Add next_<column> of the row with the next larger id; the last row gets the first's.
+def in_groups(docs: DataFrame, id_col: str) -> DataFrame:
+    """Deal rows into groups of neighbouring ids, for `with_next`.
 
-    Rows are ordered in groups of neighbouring ids, each with a copy of the
-    first row of the group that follows, so no task sees more than one group.
+    Each group also gets a copy of the first row of the group that follows,
+    the last one that of the first, so no task needs more than one group to
+    know every row's successor.
     """
     group = F.shiftright(id_col, GROUP_BITS)
     ids = docs.select(F.col(id_col)).where(F.col(id_col).isNotNull())
@@ -132,14 +133,17 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     before = _previous(firsts.select("k", F.col("k").alias("v")), (LEVEL_BITS, LEVEL_BITS))
     copies = firsts.join(before, "k").select("first_id", F.coalesce("before", F.lit(last).cast("long")).alias("copy_to"))
     rows = docs.join(copies, docs[id_col] == copies["first_id"], "left")
-    # A first row goes to its own group and, as a copy, to the end of the one before.
-    places = F.when(F.col("copy_to").isNull(), F.array(F.struct(group.alias("g"), F.lit(False).alias("copy")))).otherwise(
-        F.array(F.struct(group.alias("g"), F.lit(False).alias("copy")), F.struct(F.col("copy_to").alias("g"), F.lit(True).alias("copy")))
-    )
-    placed = rows.select(id_col, *columns, F.inline(places))
-    order = Window.partitionBy("g").orderBy("copy", id_col)
+    own = F.struct(group.alias("group"), F.lit(False).alias("copy"))
+    copy = F.struct(F.col("copy_to").alias("group"), F.lit(True).alias("copy"))
+    places = F.when(F.col("copy_to").isNull(), F.array(own)).otherwise(F.array(own, copy))
+    return rows.select(*docs.columns, F.inline(places)).repartition("group")
+
+
+def with_next(grouped: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
+    """Add next_<column> of the row with the next larger id; the last row gets the first's."""
+    order = Window.partitionBy("group").orderBy("copy", id_col)
     following = [F.lead(c).over(order).alias(f"next_{c}") for c in columns]
-    return placed.select("*", *following).where(~F.col("copy")).drop("g", "copy")
+    return grouped.select("*", *following).where(~F.col("copy")).drop("group", "copy")
 
 
 def compare_with_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -151,7 +155,8 @@ def compare_with_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     text's (near_edited) and to the next document's (near_next).
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = with_next(with_fingerprint(texts, "text", "own"), "doc_id", ["text", "own"])
+    # Fingerprints are taken where the rows already are, so only texts are shuffled.
+    rows = with_next(with_fingerprint(in_groups(texts, "doc_id"), "text", "own"), "doc_id", ["text", "own"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(
         F.substring("text", F.lit(1), F.length("text") - half), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half)
