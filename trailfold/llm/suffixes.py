@@ -184,9 +184,10 @@ def _compare(columns: dict[str, str]):
     """
 
     def run(batches):
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        filled = [b for b in batches if b.num_rows]
+        if not filled:
             return
+        table = pa.Table.from_batches(filled)
         picked, body = (table.column(k).to_numpy() for k in (1, 2))
         order = multikey_quicksort([picked, body])
         picked, body = picked[order], body[order]
