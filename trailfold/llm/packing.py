@@ -15,8 +15,8 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-import re
 import zlib
+from functools import cache
 from itertools import count
 
 import numpy as np
@@ -28,12 +28,12 @@ from trailfold.llm.batches import ddl, record_batch
 
 WINDOW = 2048
 #: Longest piece that is dealt; small ones even out better.
-PIECE = 384
+PIECE = 512
 #: Windows that a group of pieces fills, and tokens it leaves free in each.
-GROUP, SLACK = 128, 2
+GROUP, SLACK = 64, 2
 END_OF_TEXT = 1
-#: Longest run without a word boundary that the fast tokenizer is given.
-LONG_RUN = re.compile(r"\S{2000}|\s{2000}")
+#: Characters without a word boundary that make a text one for the steady tokenizer.
+LONG_RUN = 1000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -54,10 +54,17 @@ class ByteTokenizer:
         self.steady = Tokenizer.from_file(path)
         self.steady.encode_special_tokens = True
 
-    def encode(self, text: str) -> list[int]:
-        if LONG_RUN.search(text):
-            return self.steady.encode(text, add_special_tokens=False).ids
-        return self.fast.encode_ordinary(text)
+    def encode(self, text: str) -> np.ndarray:
+        blocks = range(0, len(text) - LONG_RUN + 1, LONG_RUN)
+        if any(len(text[at : at + LONG_RUN].split(None, 1)) < 2 for at in blocks):
+            return np.array(self.steady.encode(text, add_special_tokens=False).ids, np.int32)
+        return np.array(self.fast.encode_ordinary(text), np.int32)
+
+
+@cache
+def tokenizer_at(path: str) -> ByteTokenizer:
+    """Loaded once for all tasks of a worker."""
+    return ByteTokenizer(path)
 
 
 def difference(sizes: list[int], parts: int) -> np.ndarray:
@@ -114,14 +121,14 @@ def _pack(tokenizer_path: str, window: int, with_ids: bool):
         return record_batch(PIECES, list(zip(*rows, strict=True)))
 
     def run(batches):
-        tokenizer = ByteTokenizer(tokenizer_path)
+        tokenizer = tokenizer_at(tokenizer_path)
         # Windows are numbered within the task's own range of ids.
         sequence = TaskContext.get().partitionId() << 33
         group, size, goal = [], 0, GROUP * (window - SLACK)
         for batch in batches:
             for row in range(batch.num_rows):
                 doc_id, text = (c[row].as_py() for c in batch.columns)
-                ids = np.array([*tokenizer.encode(text or ""), END_OF_TEXT], np.int32)
+                ids = np.append(tokenizer.encode(text or ""), np.int32(END_OF_TEXT))
                 full = len(ids) // window * window
                 if full:
                     whole = [(doc_id, at, ids[at : at + window], len(ids)) for at in range(0, full, window)]
