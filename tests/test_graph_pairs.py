@@ -9,7 +9,7 @@ import itertools
 import os
 import random
 
-from pyspark.sql import functions as F
+import pytest
 
 from trailfold.operators import cooccurrence, graph
 from trailfold.plans import jobs
@@ -79,36 +79,48 @@ def _brute_pairs(rows, min_visitors):
     return {k: n for k, n in counts.items() if n >= min_visitors}
 
 
-def test_coviewed_light_and_heavy(spark):
+def _check_pairs(spark, rows, min_visitors, block):
+    events = spark.createDataFrame([(v, "!!" + p) for v, p in rows], "app_id string, token string")
+    pairs = cooccurrence.coviewed_products(events, min_visitors=min_visitors, block=block).collect()
+    got = {(r.product_a, r.product_b): r.visitors for r in pairs}
+    assert len(got) == len(pairs)
+    assert got == _brute_pairs(rows, min_visitors)
+
+
+@pytest.mark.parametrize("block", [7, 1000])
+def test_coviewed_with_many_crawlers(spark, block):
     rnd = random.Random(11)
-    rows = []
-    for v in range(40):
-        for _ in range(rnd.randrange(1, 6)):
-            rows.append((f"v{v}", f"P{rnd.randrange(12)}"))
-    # Heavy visitors viewing most products, including three that share
-    # pairs no light visitor has.
-    for h in range(4):
-        for p in range(30):
-            if rnd.random() < 0.8 or p >= 20:
-                rows.append((f"crawler{h}", f"P{p}"))
-    events = spark.createDataFrame(
-        [(v, "!!" + p) for v, p in rows], "app_id string, token string"
-    )
-    for max_light in (3, 200):
-        got = {
-            (r.product_a, r.product_b): r.visitors
-            for r in cooccurrence.coviewed_products(events, min_visitors=3, max_light=max_light).collect()
-        }
-        assert got == _brute_pairs(rows, 3), max_light
-
-
-def test_coviewed_on_tables_forcing_heavy(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    acts = jobs.actions(spark, root)
-    prods = acts.where(F.col("token").startswith("!!")).select("app_id", F.substring("token", 3, 99).alias("p"))
-    rows = [(r.app_id, r.p) for r in prods.collect()]
-    got = {
-        (r.product_a, r.product_b): r.visitors
-        for r in cooccurrence.coviewed_products(acts, min_visitors=2, max_light=5).collect()
-    }
-    assert got == _brute_pairs(rows, 2)
+    rows = [(f"v{v}", f"P{rnd.randrange(12)}") for v in range(40) for _ in range(rnd.randrange(1, 6))]
+    # Sixty visitors that view most products; P60 and up are theirs alone.
+    rows += [(f"crawler{h}", f"P{p}") for h in range(60) for p in range(80) if rnd.random() < 0.8]
+    _check_pairs(spark, rows, 3, block)
+
+
+@pytest.mark.parametrize("min_visitors", [1, 2, 4])
+def test_coviewed_thresholds(spark, min_visitors):
+    rnd = random.Random(min_visitors)
+    rows = [(f"v{rnd.randrange(15)}", f"P{rnd.randrange(20)}") for _ in range(120)]
+    _check_pairs(spark, rows, min_visitors, 4)
+
+
+def test_one_crawler_proposes_nothing(spark):
+    # Every product has two small visitors besides the crawler, none in common.
+    rows = [("crawler", f"P{p}") for p in range(50)] + [(f"v{p}-{i}", f"P{p}") for p in range(50) for i in (1, 2)]
+    _check_pairs(spark, rows, 3, 10)
+
+
+def test_recommendations(spark):
+    views = {"a": "123", "b": "123", "c": "1234", "d": "14", "e": "14", "f": "3", "g": "9"}
+    events = spark.createDataFrame([(v, "!!P" + p) for v, ps in views.items() for p in ps], "app_id string, token string")
+    # Pairs: 12, 13, 23 and 14 with three visitors each.
+    got = [tuple(r) for r in cooccurrence.recommend_products(events, top=2).orderBy("app_id", "rank").collect()]
+    assert got == [
+        ("a", 1, "P4", 3),
+        ("b", 1, "P4", 3),
+        ("d", 1, "P2", 3),
+        ("d", 2, "P3", 3),
+        ("e", 1, "P2", 3),
+        ("e", 2, "P3", 3),
+        ("f", 1, "P1", 3),
+        ("f", 2, "P2", 3),
+    ]

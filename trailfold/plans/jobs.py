@@ -316,6 +316,11 @@ def coviewed_products(spark: SparkSession, root: str) -> DataFrame:
     return cooccurrence.coviewed_products(actions(spark, root))
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten unseen products per visitor, by how often they go with those it viewed."""
+    return cooccurrence.recommend_products(actions(spark, root))
+
+
 def visitor_interest_clusters(spark: SparkSession, root: str) -> DataFrame:
     return segments.interest_clusters(collapse_repeats(spark, root))
 

@@ -499,6 +499,23 @@ SELECT a.product AS product_a, b.product AS product_b, count(*) AS visitors
 FROM vp a JOIN vp b ON a.app_id = b.app_id AND a.product < b.product
 GROUP BY a.product, b.product HAVING count(*) >= 3"""
 
+PRODUCT_RECOMMENDATIONS_SQL = _with(_CLASSIFIED) + """,
+vp AS (SELECT DISTINCT app_id, value AS product FROM kinds WHERE kind = 'product'),
+links AS (
+  SELECT a.product, b.product AS other, count(*) AS visitors
+  FROM vp a JOIN vp b ON a.app_id = b.app_id AND a.product <> b.product
+  GROUP BY a.product, b.product HAVING count(*) >= 3
+),
+scored AS (
+  SELECT vp.app_id, other AS product_id, CAST(sum(visitors) AS BIGINT) AS score
+  FROM vp JOIN links USING (product)
+  WHERE NOT EXISTS (SELECT 1 FROM vp own WHERE own.app_id = vp.app_id AND own.product = other)
+  GROUP BY vp.app_id, other
+)
+SELECT app_id, CAST(row_number() OVER (PARTITION BY app_id ORDER BY score DESC, product_id) AS INTEGER) AS rank,
+  product_id, score
+FROM scored QUALIFY rank <= 10"""
+
 PROFILE_TABLE_SQL = PROFILES_CAPPED_SQL
 
 SCAN_LOGS_SQL = "SELECT line_id, source_file, line_no, received_at, line FROM log_lines"
