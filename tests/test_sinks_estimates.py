@@ -24,6 +24,9 @@ def test_jdbc_append_is_plain(spark, data_dir):
     append_profiles(profs, url, "PROFILES", driver=DERBY)
     back = read_profiles(spark, url, "PROFILES", driver=DERBY)
     assert rows_of_spark(back) == rows_of_spark(profs)
+    parts = [f'MOD(LENGTH("profile"), 3) = {i}' for i in range(3)]
+    divided = read_profiles(spark, url, "PROFILES", driver=DERBY, predicates=parts)
+    assert divided.rdd.getNumPartitions() == 3 and rows_of_spark(divided) == rows_of_spark(profs)
     append_profiles(profs, url, "PROFILES", driver=DERBY)
     assert read_profiles(spark, url, "PROFILES", driver=DERBY).count() == 2 * profs.count()
 

@@ -8,10 +8,12 @@ from __future__ import annotations
 import gzip
 import os
 import tempfile
+import uuid
 
 import pytest
 
-from trailfold.plans import jobs
+from trailfold.plans import jobs, nightly
+from trailfold.sources.jdbc import read_profiles
 from trailfold.sources.textlogs import read_text_logs
 
 A = [
@@ -50,6 +52,28 @@ def test_profiles_from_files(spark, folder):
     }
 
 
+def test_nightly_job_from_files_to_database(spark, folder, scratch):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    database = {"url": url, "table": "PROFILES", "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    out = tempfile.mkdtemp(prefix="text-job-", dir=scratch)
+    paths = nightly.run_text_job(spark, os.path.join(folder, "*"), out, run_id=1, database=database)
+    stored = {(r.app_id, r.user_id, r.profile) for r in read_profiles(spark, **database).collect()}
+    assert stored == {("v1", "u2@ios", "!!P1,##C1,!!P2"), ("v2", "u2@ios", "@@Red Hat,@@\U0001f600")}
+    rejected = spark.read.parquet(paths["quarantine"]).select("line", "reason").collect()
+    assert [tuple(r) for r in rejected] == [("not a log line", "field_count")]
+    report = spark.read.parquet(paths["reports"]).agg({"rows": "sum", "accepted": "sum", "rejected": "sum"}).first()
+    assert (report["sum(rows)"], report["sum(accepted)"], report["sum(rejected)"]) == (7, 6, 1)
+
+
+def test_files_fold_by_code_point_of_their_names(spark, scratch):
+    d = tempfile.mkdtemp(prefix="names-", dir=scratch)
+    for i, name in enumerate(["a 1.log", "a+1.log", "a-1.log", "a.log", "a1.log", "é.log"]):
+        with open(os.path.join(d, name), "w") as f:
+            f.write(f"-,-,v,-,t,GET,P{i},200,-,-\n")
+    (row,) = jobs.profiles_from_text(spark, os.path.join(d, "*")).collect()
+    assert row.profile == ",".join(f"!!P{i}" for i in range(6))
+
+
 def test_no_match_fails(spark, folder):
     with pytest.raises(Exception):
         read_text_logs(spark, os.path.join(folder, "nothing-*.log")).count()

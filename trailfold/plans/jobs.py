@@ -8,9 +8,10 @@ the operators of `trailfold.operators`; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trailfold.operators import activity, approx, cooccurrence, graph, ingest, parse, profiles, segments
+from trailfold.plans import eventtable
+from trailfold.session import shared_dir
 from trailfold.sources import textlogs
 from trailfold.sources.tables import Tables
 
@@ -192,6 +193,13 @@ def event_time_parse(spark: SparkSession, root: str) -> DataFrame:
     return activity.event_time_parse(_events(spark, root, keep=("log_time",)))
 
 
+def event_table_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The typed event table, divided by event day, after loading all lines into a new one."""
+    table = shared_dir(spark, "event_table")
+    eventtable.append_events(spark, _lines(spark, root), table)
+    return eventtable.read_events(spark, table)
+
+
 def action_counts_daily(spark: SparkSession, root: str) -> DataFrame:
     return activity.action_counts_daily(_events(spark, root, keep=("log_time",)))
 
@@ -352,5 +360,4 @@ def profiles_from_text(spark: SparkSession, paths, cap: int | None = profiles.DE
     """
     raw = textlogs.read_text_logs(spark, paths).withColumnRenamed("seq", "line_id")
     acts = parse.accepted_events(raw.select("line_id", "line"))
-    order = ([F.col("line_id")], F.struct(F.col("line_id.file"), F.col("line_id.block")))
-    return profiles.profile_table(profiles.build_profiles(acts, cap=cap, order=order))
+    return profiles.profile_table(profiles.build_profiles(acts, cap=cap, order=textlogs.file_order("line_id")))

@@ -283,6 +283,9 @@ FROM merged m FULL OUTER JOIN capped c ON m.app_id = c.app_id"""
 
 EVENT_TIME_PARSE_SQL = _with(_CLASSIFIED) + " SELECT line_id, event_time FROM dev"
 
+EVENT_TABLE_BY_DAY_SQL = _with(_CLASSIFIED) + """
+SELECT line_id, event_date, event_time, received_at, app_id, user_id, ip, kind, value FROM kinds"""
+
 ACTION_COUNTS_DAILY_SQL = _with(_CLASSIFIED) + """
 SELECT event_date, kind, count(*) AS events, count(DISTINCT app_id) AS visitors
 FROM kinds GROUP BY event_date, kind"""

@@ -85,6 +85,12 @@ def read_stored_profiles(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, STORED_PROFILES_SCHEMA)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whichever file system the path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 class Tables:
     """The input tables of one folder, `<root>/<name>.parquet`."""
 
