@@ -11,6 +11,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from helpers import rows_of_spark
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -189,3 +190,22 @@ def test_fold_values_any_order(spark):
     df = spark.createDataFrame(rows, "o long, k string, v string")
     out = fold_values(df, ["k"], [F.col("o")], F.col("o"), F.col("v")).collect()
     assert out[0].profile == "!!A,!!B,!!C"
+
+
+def test_decisive_actions_stand_for_the_history(spark):
+    rnd = random.Random(3)
+    rows = [
+        (i, f"v{rnd.randrange(6)}", rnd.choice([None, None, f"u{rnd.randrange(9)}"]), "!!" + rnd.choice(["a", "b", "c" * 30, "d" * 9]))
+        for i in range(240)
+    ]
+    schema = "line_id long, app_id string, user_id string, token string"
+    state = spark.createDataFrame([], schema)
+    for start in range(0, 240, 60):
+        # Every batch brings back some lines of the batches before it.
+        again = rnd.sample(rows[:start], start // 5)
+        batch = spark.createDataFrame(rows[start : start + 60] + again, schema)
+        kept = profiles.decisive_actions(state.unionByName(batch), chunk_bits=4).collect()
+        assert len(kept) <= 6 * 28
+        state = spark.createDataFrame(kept, schema)
+        whole = spark.createDataFrame(rows[: start + 60], schema)
+        assert rows_of_spark(profiles.build_profiles(state)) == rows_of_spark(profiles.build_profiles(whole))

@@ -22,7 +22,7 @@ from trailfold.functions.strings import (
     token_value,
 )
 from trailfold.functions.times import parse_event_time
-from trailfold.operators.sequence import DEFAULT_CHUNK_BITS, annotate_fold, line_chunk
+from trailfold.operators.sequence import DEFAULT_CHUNK_BITS, annotate_fold, line_chunk, time_chunk
 
 SECONDS_PER_DAY = 86400
 
@@ -315,7 +315,7 @@ def visitor_account_changes(events: DataFrame, chunk_bits: int = DEFAULT_CHUNK_B
 def visitor_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of each visitor's timed events, split by gaps over `gap_seconds`.
 
-    Chunks are event seconds, so even a crawler's events are ordered in many
+    Chunks last a few minutes, so even a crawler's events are ordered in many
     small groups; the fold supplies each chunk's predecessor time.
     """
     e = with_event_time(distinct_events(events)).where(F.col("event_time").isNotNull())
@@ -324,7 +324,7 @@ def visitor_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         e.select("line_id", "app_id", "token", "event_time"),
         ["app_id"],
         [secs, F.col("line_id")],
-        secs,
+        time_chunk(secs),
         secs,
         carry=("line_id", "token", "event_time"),
         weight=F.lit(1),

@@ -25,6 +25,7 @@ from trailfold.operators.sequence import (
     annotate_fold,
     fold_values,
     line_chunk,
+    time_chunk,
 )
 
 # Order value that sorts after every event time (in epoch seconds).
@@ -40,7 +41,7 @@ def _arrival(bits: int) -> tuple[list[Column], Column]:
 def event_time_order(bits: int = DEFAULT_CHUNK_BITS) -> tuple[list[Column], Column]:
     """Fold order by event time, ties by line_id; untimed events last by line_id.
 
-    Requires columns event_time and line_id. Chunks are event seconds for
+    Requires columns event_time and line_id. Chunks are a few minutes long for
     timed events and line_id ranges for untimed ones, so a key's chunks follow
     the fold order.
     """
@@ -48,7 +49,7 @@ def event_time_order(bits: int = DEFAULT_CHUNK_BITS) -> tuple[list[Column], Colu
     order = [F.coalesce(secs, F.lit(_AFTER_ALL_TIMES)), F.col("line_id")]
     chunk = F.when(
         secs.isNull(), F.lit(_AFTER_ALL_TIMES) + F.shiftright(F.col("line_id"), bits)
-    ).otherwise(secs)
+    ).otherwise(time_chunk(secs))
     return order, chunk
 
 
@@ -85,6 +86,28 @@ def cap_profile(
     )
 
 
+def decisive_actions(
+    actions: DataFrame, cap: int = DEFAULT_CAP, chunk_bits: int = DEFAULT_CHUNK_BITS
+) -> DataFrame:
+    """The few actions that settle each visitor's profile, now and later.
+
+    These are the actions in the capped profile, the latest action and the
+    latest one with an account: at most 28 for a cap of 100, since a token takes
+    four units or more. Folded together with later actions they give the same
+    profile as the whole history does, and copies of earlier lines change
+    nothing. So they can stand for the history between runs.
+    """
+    action = F.struct("line_id", "app_id", "user_id", "token")
+    kept = annotate_actions(actions, carry=("line_id", "user_id"), chunk_bits=chunk_bits).where(
+        F.col("fresh") & (F.col("before") <= cap + 1)
+    )
+    latest = actions.groupBy("app_id").agg(
+        F.array(F.max(action), F.max(F.when(F.col("user_id").isNotNull(), action))).alias("latest")
+    )
+    latest = latest.select(F.explode("latest").alias("a")).where(F.col("a").isNotNull()).select("a.*")
+    return kept.select("line_id", "app_id", "user_id", "token").unionByName(latest).distinct()
+
+
 def concat_tokens(actions: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
     """Every token of each visitor in line_id order, comma-joined, no collapsing.
 

@@ -42,6 +42,10 @@ from trailfold.functions.strings import blank, last_token, len16
 # at most one summary row per chunk it appears in.
 DEFAULT_CHUNK_BITS = 20
 
+# Chunks of time-ordered events last 256 seconds: a visitor has at most 338 of
+# them a day, however many events it sends.
+TIME_CHUNK_BITS = 8
+
 # Profile length limit of the nightly job, in UTF-16 units.
 DEFAULT_CAP = 100
 
@@ -57,6 +61,11 @@ def line_chunk(order_col: str = "line_id", bits: int = DEFAULT_CHUNK_BITS) -> Co
     return F.shiftright(F.col(order_col), bits)
 
 
+def time_chunk(seconds: Column, bits: int = TIME_CHUNK_BITS) -> Column:
+    """Chunk id for a fold ordered by epoch seconds."""
+    return F.shiftright(seconds, bits)
+
+
 def _prepare(
     df: DataFrame,
     keys: Sequence[str],

@@ -85,10 +85,28 @@ def read_stored_profiles(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, STORED_PROFILES_SCHEMA)
 
 
+def _fs(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whichever file system the path names."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    fs, target = _fs(spark, path)
+    return fs.exists(target)
+
+
+def complete_folders(spark: SparkSession, root: str, key: str) -> dict[int, str]:
+    """Folders `<key>=<n>-<tag>` below `root` that finished writing, by n."""
+    fs, top = _fs(spark, root)
+    if not fs.exists(top):
+        return {}
+    found = {}
+    for status in fs.listStatus(top):
+        name, path = status.getPath().getName(), status.getPath().toString()
+        if name.startswith(f"{key}=") and path_exists(spark, os.path.join(path, "_SUCCESS")):
+            found[int(name.partition("=")[2].partition("-")[0])] = path
+    return found
 
 
 class Tables:

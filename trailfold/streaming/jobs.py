@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailfold.operators import profiles
 from trailfold.session import shared_dir
 from trailfold.streaming import logstream
 
@@ -62,14 +63,14 @@ def streaming_hourly_actions(
 def profiles_streaming(
     spark: SparkSession, root: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Current capped profiles after folding every available line into visitor state.
+    """Current capped profiles after folding every available line into the visitors' state.
 
     Rejected lines go to `<state>/quarantine` through a second query on the
     same source.
     """
     ckpt, out = _paths(spark, "profiles", state_dir)
     source = _source(spark, root, max_files_per_trigger)
-    logstream.run_to_completion(logstream.profiles(source), ckpt, out_dir=out, mode="update")
+    logstream.run_to_completion(source, ckpt, each_batch=logstream.keep_profiles(out))
     q_ckpt, q_out = ckpt + "_quarantine", os.path.join(os.path.dirname(out), "quarantine")
     logstream.run_to_completion(logstream.rejected_stream(source), q_ckpt, sink_path=q_out)
-    return logstream.latest_per_key(spark, out, logstream.PROFILE_OUTPUT_SCHEMA, "app_id")
+    return profiles.profile_table(profiles.build_profiles(logstream.profile_state(spark, out)))

@@ -8,8 +8,9 @@ their results current:
 * `reject_counts`: running count of distinct rejected lines per reason;
 * `hourly_actions`: accepted events per event-time hour and kind, emitted
   when the watermark closes the hour;
-* `profiles`: capped visitor profiles kept in per-visitor state, so a
-  re-delivered line changes nothing and the state never grows past the cap.
+* `keep_profiles`: every batch is folded like a nightly run, together with the
+  few earlier actions that settle each visitor's profile, so a re-delivered
+  line changes nothing and the state never grows past the cap.
 
 Every query writes through a checkpoint folder: after a stop it resumes from
 the last committed batch, and batch outputs are appended under
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import os
 import sys
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +35,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from trailfold.functions.strings import token_kind
 from trailfold.operators.activity import with_event_time
 from trailfold.operators.parse import accepted_events, classify_lines
+from trailfold.operators.profiles import decisive_actions
 from trailfold.operators.sequence import DEFAULT_CAP
-from trailfold.sources.tables import LOG_LINES_SCHEMA
+from trailfold.sources.tables import LOG_LINES_SCHEMA, complete_folders
 
 # How late an event may arrive (by event time) before its hour is closed.
 DEFAULT_EVENT_DELAY = "36 hours"
@@ -124,60 +127,37 @@ def misdated_actions(lines: DataFrame) -> DataFrame:
     return _timed_events(lines).where(~F.coalesce(late, F.lit(False)))
 
 
-# The per-visitor fold below runs in Python workers. Pickling this module's
+# The state of `dedup_lines` is kept in Python workers. Pickling this module's
 # functions by value means executors need pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PROFILE_STATE_SCHEMA = "max_line_id long, last_token string, used long, profile string, user_id string"
-PROFILE_OUTPUT_SCHEMA = "app_id string, user_id string, profile string"
-
-
-def _utf16_len(s: pd.Series) -> pd.Series:
-    return s.str.encode("utf-16-le").str.len() // 2
-
-
-def _fold_visitor(cap: int):
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (app_id,) = key
-        if state.exists:
-            max_line, last_tok, used, profile, user = state.get
-        else:
-            max_line, last_tok, used, profile, user = -1, None, 0, None, None
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values("line_id", kind="stable").drop_duplicates("line_id")
-        pdf = pdf[pdf["line_id"] > max_line]
-        if pdf.empty:
-            return
-        tok = pdf["token"].reset_index(drop=True)
-        prev = tok.shift(1)
-        prev.iloc[0] = last_tok
-        fresh = prev.isna() | (tok != prev)
-        weight = (_utf16_len(tok) + 1).where(fresh, 0)
-        before = used + weight.cumsum() - weight
-        kept = tok[fresh & (before <= cap + 1)].tolist()
-        if kept:
-            profile = ",".join(([profile] if profile else []) + kept)
-        users = pdf["user_id"].dropna()
-        if len(users):
-            user = users.iloc[-1]
-        state.update(
-            (int(pdf["line_id"].iloc[-1]), tok.iloc[-1], int(used + weight.sum()), profile, user)
-        )
-        yield pd.DataFrame({"app_id": [app_id], "user_id": [user], "profile": [profile or ""]})
+ACTION_SCHEMA = "line_id long, app_id string, user_id string, token string"
 
-    return fold
 
+def profile_state(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+    """The decisive actions of all visitors after the latest batch (or the latest one `before`)."""
+    done = {n: path for n, path in complete_folders(spark, state_dir, "epoch").items() if before is None or n < before}
+    if not done:
+        return spark.createDataFrame([], ACTION_SCHEMA)
+    return spark.read.schema(ACTION_SCHEMA).parquet(done[max(done)])
 
-def profiles(lines: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
-    """Streaming capped profiles: one updated row per visitor touched in a batch."""
-    acts = accepted_events(lines.select("line_id", "line"))
-    return acts.groupBy("app_id").applyInPandasWithState(
-        _fold_visitor(cap),
-        PROFILE_OUTPUT_SCHEMA,
-        PROFILE_STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
+
+def keep_profiles(state_dir: str, cap: int = DEFAULT_CAP):
+    """A batch function that carries every visitor's decisive actions forward.
+
+    Each batch goes through the same chunked fold as a nightly run, so no task
+    holds all events of one visitor. The state is written anew as
+    `epoch=<batch id>-<tag>` and counts once it is complete; a batch that is
+    repeated after a stop starts from the state before it.
+    """
+
+    def fold(batch: DataFrame, epoch_id: int) -> None:
+        actions = accepted_events(batch.select("line_id", "line"))
+        earlier = profile_state(batch.sparkSession, state_dir, before=epoch_id)
+        state = decisive_actions(actions.unionByName(earlier), cap=cap)
+        state.write.parquet(os.path.join(state_dir, f"epoch={epoch_id}-{uuid.uuid4().hex[:12]}"))
+
+    return fold
 
 
 def _epoch_writer(out_dir: str):
@@ -195,17 +175,19 @@ def run_to_completion(
     out_dir: str | None = None,
     mode: str = "append",
     sink_path: str | None = None,
+    each_batch=None,
 ):
     """Process everything available now, then stop; resumable from `checkpoint`.
 
     With `sink_path` the rows go to an exactly-once Parquet file sink; with
-    `out_dir` each batch's rows go to `out_dir/epoch=<id>` via foreachBatch.
+    `out_dir` each batch's rows go to `out_dir/epoch=<id>`; `each_batch` is a
+    function of (batch, batch id) that does its own writing.
     """
     w = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
     if sink_path:
         q = w.format("parquet").option("path", sink_path).trigger(availableNow=True).start()
     else:
-        q = w.foreachBatch(_epoch_writer(out_dir)).trigger(availableNow=True).start()
+        q = w.foreachBatch(each_batch or _epoch_writer(out_dir)).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
 
@@ -215,11 +197,3 @@ def latest_epoch(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     df = spark.read.schema(schema + ", epoch long").parquet(out_dir)
     last = df.select(F.max("epoch")).scalar()
     return df.where(F.col("epoch") == last).drop("epoch").distinct()
-
-
-def latest_per_key(spark: SparkSession, out_dir: str, schema: str, key: str) -> DataFrame:
-    """For update-mode outputs: each key's row from the latest batch that wrote it."""
-    df = spark.read.schema(schema + ", epoch long").parquet(out_dir)
-    cols = [c for c in df.columns if c not in (key, "epoch")]
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*cols), "epoch").alias("r"))
-    return latest.select(key, *[F.col("r")[c].alias(c) for c in cols])
