@@ -135,8 +135,8 @@ def _chunk_summaries(
 ) -> DataFrame:
     """Level 1 aggregate: one row per (key, chunk).
 
-    With `collect`, also gathers the chunk's fresh values: all of them when
-    there is no cap, else a bounded prefix of them.
+    With `collect`, also gathers the first fresh values of the chunk, as many
+    as a profile of `cap` units can take.
     """
     is_first = F.col("_is_first")
     fresh_rest = F.col("_fresh_in") & ~is_first
@@ -149,11 +149,7 @@ def _chunk_summaries(
     ]
     if carry:
         aggs.append(F.max(F.struct(*carry)).alias("_carried"))
-    if collect and cap is None:
-        item = F.struct(F.col(_ORD).alias("o"), F.col(_V).alias("v"))
-        rest = F.array_sort(F.collect_list(F.when(fresh_rest, item)))
-        aggs.append(F.transform(rest, lambda x: x["v"]).alias("_rest_vals"))
-    elif collect:
+    if collect:
         # Every fresh value adds at least `min_weight` units and a value is
         # appended only while P <= cap + 1, so at most
         # (cap + 1) // min_weight + 1 values are appended in total; one more
@@ -235,24 +231,18 @@ def fold_values(
     larger bound shrinks the per-chunk candidate lists. `user_test` decides
     which users count as named (default: not blank).
     """
-    a = _in_chunk(_prepare(df, keys, order, chunk, value, user), keys)
-    summaries = _chunk_summaries(
-        a, keys, user is not None, cap, min_weight=min_weight, user_test=user_test
-    )
-    s = _across_chunks(summaries, keys)
     if cap is None:
-        piece = F.concat(
-            F.when(F.col("_first_fresh"), F.array(F.col("_first_v"))).otherwise(
-                F.array().cast("array<string>")
-            ),
-            F.col("_rest_vals"),
-        )
-        pieces = s.select(*keys, _CHUNK, "_start", piece.alias("_piece"), *_user_cols(user))
+        pieces = _whole_chunks(df, keys, order, chunk, value, user, user_test)
         parts = F.array_sort(
             F.collect_list(F.struct(F.col(_CHUNK).alias("c"), F.col("_piece").alias("p")))
         )
         profile = F.array_join(F.flatten(F.transform(parts, lambda x: x["p"])), ",")
     else:
+        a = _in_chunk(_prepare(df, keys, order, chunk, value, user), keys)
+        summaries = _chunk_summaries(
+            a, keys, user is not None, cap, min_weight=min_weight, user_test=user_test
+        )
+        s = _across_chunks(summaries, keys)
         # P before a candidate: the chunk's offset, plus for later rows the
         # first row's weight (when it is fresh) and the in-chunk running sum.
         limit = cap + 1
@@ -276,6 +266,27 @@ def fold_values(
     return pieces.groupBy(*keys).agg(*aggs)
 
 
+def _whole_chunks(df, keys, order, chunk, value, user, user_test) -> DataFrame:
+    """All fresh values of every (key, chunk), for profiles without a cap.
+
+    Freshness comes from the row-level fold, whose window over a key's chunks
+    sees no value lists. Rows are gathered where they already lie.
+    """
+    account = F.lit(None).cast("string") if user is None else user
+    rows = annotate_fold(df.withColumn(_U, account), keys, order, chunk, value, carry=(_U,))
+    named = ~blank(F.col(_U)) if user_test is None else user_test(F.col(_U))
+    item = F.struct(F.col(_ORD).alias("o"), F.col("value").alias("v"))
+    fresh = F.array_sort(F.collect_list(F.when(F.col("fresh"), item)))
+    first = F.min(_ORD)
+    return rows.groupBy(*keys, _CHUNK).agg(
+        F.transform(fresh, lambda x: x["v"]).alias("_piece"),
+        (first if len(order) == 1 else first["o0"]).alias("_start"),
+        F.max(F.when(named, F.col(_ORD))).alias("_user_ord"),
+        F.max_by(_U, F.when(named, F.col(_ORD))).alias("_user"),
+        F.min_by(_U, _ORD).alias("_first_u"),
+    )
+
+
 def _user_cols(user: Column | None) -> list[str]:
     return [] if user is None else ["_user", "_user_ord", "_first_u"]
 
@@ -292,7 +303,7 @@ def annotate_fold(
 ) -> DataFrame:
     """Row-level view of the fold: every input row with its place in it.
 
-    Output: keys, `carry` columns, `value`, `prev_value` (the previous row's
+    Output: keys, `carry` columns, order and chunk, `value`, `prev_value` (the previous row's
     value, null for a key's first row), `fresh` (the row is not skipped as a
     repeat) and `before` (the running weight P of the fresh rows before this
     row, so `fresh & (before <= cap + 1)` marks the values a capped profile
@@ -316,6 +327,7 @@ def annotate_fold(
         *keys,
         *carry,
         F.col(_ORD),
+        F.col(_CHUNK),
         F.col(_V).alias("value"),
         F.when(first, F.col("_prev_last")).otherwise(F.col("_prev_in")).alias("prev_value"),
         F.when(first, F.col("_first_fresh")).otherwise(F.col("_fresh_in")).alias("fresh"),
