@@ -42,6 +42,8 @@ PICKS = (32, 180, LENGTH)
 STEP, PLACE_BITS = 1 << 20, 21
 #: Texts whose suffixes are sorted in one place to find the splitters, about.
 SAMPLE_DOCS = 2000
+#: Suffixes that one range holds, about; they are sorted in memory.
+RANGE_SUFFIXES = 4_000_000
 #: Below this many suffixes a range is sorted by column and not split further.
 SMALL = 4096
 
@@ -141,8 +143,13 @@ def _suffixes(pick: int, splitters: np.ndarray, columns: dict[str, str]):
     return run
 
 
-def sampled_splitters(state: DataFrame, pick: int, ranges: int) -> np.ndarray:
-    """Tokens that divide the suffixes of about SAMPLE_DOCS texts into even ranges."""
+def sampled_splitters(sample: DataFrame, pick: int, every: int, least: int) -> np.ndarray:
+    """Tokens that divide all suffixes into even ranges, at least `least` of them.
+
+    `sample` holds one text of `every` so many. It shows which tokens many
+    suffixes share, and how many suffixes there are. Other tokens are hashes,
+    so evenly spaced ones serve where few texts are left to sample.
+    """
     columns = {"picked": "long", "body": "long"}
 
     def step(packed, doubts):
@@ -150,9 +157,12 @@ def sampled_splitters(state: DataFrame, pick: int, ranges: int) -> np.ndarray:
         found = [sampled_suffixes(unpack(t), d, pick)[:, :2] for t, d in zip(packed, doubts, strict=True) if d]
         return np.concatenate([np.zeros((0, 2), np.int64), *found]).T
 
-    tokens = map_columns(state.select("packed", "doubt"), step, columns).toPandas().to_numpy()
+    tokens = map_columns(sample.select("packed", "doubt"), step, columns).toPandas().to_numpy(np.int64)
+    ranges = max(least, -(-len(tokens) * every // RANGE_SUFFIXES))
+    spaced = np.linspace(-(2.0**63), 2.0**63, ranges, endpoint=False).astype(np.int64)
+    tokens = np.concatenate([tokens, np.stack([spaced, np.zeros_like(spaced)], axis=1)])
     tokens = tokens[np.lexsort(tokens.T[::-1])]
-    return tokens[[len(tokens) * k // ranges for k in range(1, ranges)]] if len(tokens) else np.zeros((0, 2), np.int64)
+    return tokens[[len(tokens) * k // ranges for k in range(1, ranges)]]
 
 
 def multikey_quicksort(columns: list[np.ndarray], rows: np.ndarray | None = None) -> np.ndarray:
@@ -288,18 +298,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     ensure_checkpoint_dir(docs.sparkSession)
     spark = docs.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     state, results = _packed(docs, id_col, text_col), []
     every = max(1, docs.count() // SAMPLE_DOCS)
     sampled = F.pmod(F.xxhash64(id_col), F.lit(every)) == 0
     sample = _packed(docs.where(sampled), id_col, text_col)
     for pick in PICKS:
-        splitters = sampled_splitters(sample, pick, ranges)
+        splitters = sampled_splitters(sample, pick, every, least)
         suffixes = state.select("doc_id", "text_key", "packed", "doubt").mapInArrow(
             _suffixes(pick, splitters, SUFFIX), ddl(SUFFIX)
         )
         found = (
-            repeated_suffixes(suffixes, ranges)
+            repeated_suffixes(suffixes, len(splitters) + 1)
             .groupBy("doc_id", "text_key")
             .agg(F.collect_list(F.struct("first", "end", "whole", "doubt")).alias("found"))
             .select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"), "found")
