@@ -15,28 +15,38 @@ from pyspark.sql import functions as F
 
 from trailfold.llm import decontaminate, language, packing, pii, simhash
 from trailfold.llm.queries import TOKENIZER
-from trailfold.session import shared_dir
+from trailfold.session import ensure_checkpoint_dir, shared_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without an identifiable language."""
+    """Drop documents without an identifiable language, such as null and empty texts."""
     return language.keep_identified(docs, language.train(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows that repeat an id are one document, of which one row stays. Rows
+    without an id stay.
+    """
+    ensure_checkpoint_dir(spark)
+    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3).where("doc_id is not null")
+    marked = groups.groupBy(F.col("doc_id").alias("marked_id")).agg(
+        (F.min("component_id") < F.col("marked_id")).alias("copy"), (F.count(F.lit(1)) > 1).alias("repeated")
+    )
+    marked = marked.where("copy or repeated").checkpoint()
+    repeated = marked.where("repeated and not copy")
+    once = docs.join(marked, docs["doc_id"] == marked["marked_id"], "left_anti")
+    return once.unionByName(docs.join(repeated, docs["doc_id"] == repeated["marked_id"], "left_semi").dropDuplicates(["doc_id"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a passage of the benchmark."""
+    """Drop documents that contain a passage of the benchmark; null texts contain none."""
     return decontaminate.keep_clean(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind; n_chars follows the new text."""
+    """Replace personal data by its kind; n_chars follows the new text, nulls stay null."""
     masked = pii.mask_personal_data(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -44,7 +54,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack into windows of 2048 tokens."""
+    """Tokenize and pack into windows of 2048 tokens; a null or empty text is an end mark only."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), window=2048)
 
 
