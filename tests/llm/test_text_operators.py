@@ -207,6 +207,16 @@ def test_packed_pieces_restore_the_ids(docs, texts):
     assert max(windows.values()) <= 256
 
 
+def test_added_tokens_are_one_id():
+    from tokenizers import Tokenizer
+
+    tokenizer, own = Tokenizer.from_file(TOKENIZER), packing.tokenizer_at(TOKENIZER)
+    for text in ("ka lo <|endoftext|> mi", "<|endoftext|><|endoftext|>re", "<|endoftext|>" + "x" * 3000, "<|endoftext |>"):
+        ids = own.encode(text).tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids.count(tokenizer.token_to_id("<|endoftext|>")) == text.count("<|endoftext|>")
+
+
 def test_archives_round_trip(spark, scratch):
     long = "<p>é" * 400
     pages = {1: long, 2: "short", 3: long, 4: None, 5: "short", 6: "\r\n\r\nWARC/1.1\r\n" * 300}

@@ -41,7 +41,8 @@ class ByteTokenizer:
     """A byte-level BPE vocabulary, read from its .json and .tiktoken files.
 
     Both hold the same ids. The rank file encodes several times faster, the
-    other stays fast on very long runs of letters or spaces.
+    other stays fast on very long runs of letters or spaces and knows the added
+    tokens, strings such as <|endoftext|> that are one id wherever they occur.
     """
 
     def __init__(self, path: str):
@@ -52,11 +53,12 @@ class ByteTokenizer:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.steady = Tokenizer.from_file(path)
-        self.steady.encode_special_tokens = True
+        self.added = [token.content for token in self.steady.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> np.ndarray:
         blocks = range(0, len(text) - LONG_RUN + 1, LONG_RUN)
-        if any(len(text[at : at + LONG_RUN].split(None, 1)) < 2 for at in blocks):
+        long_run = any(len(text[at : at + LONG_RUN].split(None, 1)) < 2 for at in blocks)
+        if long_run or any(token in text for token in self.added):
             return np.array(self.steady.encode(text, add_special_tokens=False).ids, np.int32)
         return np.array(self.fast.encode_ordinary(text), np.int32)
 
