@@ -90,6 +90,19 @@ def test_plain_and_disguised_identifiers():
         assert [s[:2] for s in pii.find_plain(text)] == [m.span() for m in pattern.finditer(text)]
 
 
+def test_every_text_that_hides_an_identifier_is_normalised(monkeypatch):
+    # Made-up numbers and addresses.
+    for text in ("4111 1111 1111 111 one", "10.0.0.one", "+one (555) 010-9999", "+1 (555) (oh) 10-9999", "one.one.one.one"):
+        assert pii.mask(f"a {text}, b") in ("a [CARD], b", "a [IP], b", "a [PHONE], b")
+    assert pii.mask("NİNE 5, ſix 5 or fıve one") == "NİNE 5, ſix 5 or fıve one"
+    draw = random.Random(9)
+    parts = ["one", "Two", "oh", "4111", "1", "0", "+", ".", " ", " ", "-", "(", ")", "jo", "@", " at ", " dot ", "[at]", "<dot", "x.org", "е", "１"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(4, 16))) for _ in range(40_000)]
+    found = [pii.find_disguised(t, pii.find_plain(t)) for t in texts]
+    monkeypatch.setattr(pii, "may_be_disguised", lambda text: True)
+    assert found == [pii.find_disguised(t, pii.find_plain(t)) for t in texts] and sum(map(bool, found)) > 100
+
+
 def test_edited_texts(docs, texts):
     ids = sorted(texts)
     found = {r.doc_id: r for r in spotsigs.compare_with_edited(docs).collect()}

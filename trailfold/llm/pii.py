@@ -45,16 +45,17 @@ DIGIT_WORDS = {
     "zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4",
     "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
 }
-_DIGIT = rf"(?:{'|'.join(DIGIT_WORDS)})"
-SPELLED = re.compile(rf"(?i)\b{_DIGIT}(?:[ -]{_DIGIT})*\b")
+# ASCII letters only: other alphabets have letters that match "i" or "s" in any case.
+_DIGIT = rf"(?ai:{'|'.join(DIGIT_WORDS)})"
+SPELLED = re.compile(rf"\b{_DIGIT}(?:[ -]{_DIGIT})*\b")
 AT = re.compile(r"(?i)\s?[\[({<]\s?at\s?[\])}>]\s?|(?<=\w) at (?=[\w-]+(?: dot |\s?[\[({<]\s?dot))")
 DOT = re.compile(r"(?i)\s?[\[({<]\s?dot\s?[\])}>]\s?|(?<=\w) dot (?=\w)")
 
-# What makes a text worth normalising.
-DISGUISED = re.compile(
-    r"[­​-‍⁠﻿！-～Ͱ-ϿЀ-ԯ]"
-    rf"|(?i:[\[({{<]\s?(?:at|dot)\s?[\])}}>]|\bdot\b|\b{_DIGIT}[ -]{_DIGIT}[ -]{_DIGIT}\b)"
-)
+# What makes a text worth normalising. A spelled digit counts if only characters
+# that an identifier may have between digits part it from another digit.
+ODD_CHARACTER = re.compile("[­​-‍⁠﻿！-～Ͱ-ϿЀ-ԯ]")
+AT_OR_DOT = re.compile(r"(?i)[\[({<]\s?(?:at|dot)\s?[\])}>]|\bdot\b")
+NEAR_DIGITS = re.compile(rf"\b{_DIGIT}\b[ ().-]++(?:[0-9]|{_DIGIT}\b)|[0-9][ ().-]++{_DIGIT}\b")
 
 
 class Span(NamedTuple):
@@ -142,9 +143,19 @@ def normalise(text: str) -> Tape:
     return tape.rewrite(SPELLED, _spelled_digits)
 
 
+def may_be_disguised(text: str) -> bool:
+    """Whether normalising could show an identifier; plain substrings rule most texts out."""
+    if not text.isascii() and ODD_CHARACTER.search(text):
+        return True
+    lower = text.lower()
+    if ("dot" in lower or "at" in lower) and AT_OR_DOT.search(text):
+        return True
+    return any(word in lower for word in DIGIT_WORDS) and bool(NEAR_DIGITS.search(text))
+
+
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only the normalised text shows, as source spans."""
-    if not DISGUISED.search(text):
+    if not may_be_disguised(text):
         return []
     tape, found = normalise(text), []
     for a, b, kind in find_plain(tape.text):
