@@ -96,13 +96,22 @@ def test_every_text_that_hides_an_identifier_is_normalised(monkeypatch):
         assert pii.mask(f"a {text}, b") in ("a [CARD], b", "a [IP], b", "a [PHONE], b")
     assert pii.mask("NİNE 5, ſix 5 or fıve one") == "NİNE 5, ſix 5 or fıve one"
     draw = random.Random(9)
-    parts = ["one", "Two", "oh", "4111", "1", "0", "+", ".", " ", " ", "-", "(", ")", "jo", "@", " at ", " dot ", "[at]", "<dot", "x.org", "е", "１"]
+    parts = ["one", "Two", "oh", "4111", "1", "0", "+", ".", " ", " ", "-", "(", ")", "jo", "@", " at ", " dot ", "mail to ", "[at]", "<dot", "x.org", "е", "１"]
     texts = ["".join(draw.choices(parts, k=draw.randint(4, 16))) for _ in range(40_000)]
     found = [pii.find_disguised(t, pii.find_plain(t)) for t in texts]
     monkeypatch.setattr(pii, "may_be_disguised", lambda text: True)
     assert found == [pii.find_disguised(t, pii.find_plain(t)) for t in texts] and sum(map(bool, found)) > 100
 
 
+def test_a_bare_at_is_undone_where_an_address_is_meant():
+    # Made-up addresses.
+    for before in ("write to ", "E-mail: ", "my email is ", "email me at "):
+        assert pii.mask(f"{before}jo.b at mail.example today") == f"{before}[EMAIL] today"
+    assert pii.mask("ask jo at mail.example dot com") == "ask [EMAIL]"
+    for text in ("look at site.example", "write to us at site.example", "email us at 10.30", "e-mail: seen at 10.30"):
+        assert pii.mask(text) == text
+
+
 def test_edited_texts(docs, texts):
     ids = sorted(texts)
     found = {r.doc_id: r for r in spotsigs.compare_with_edited(docs).collect()}

@@ -7,6 +7,10 @@ text as it stands. A chain of small transducers then undoes common disguises
 the same search runs over the normalised text, and what it finds there is
 mapped back to the source characters it was written with.
 
+A bare "at" also stands in phrases such as "look at site.example". It is taken
+for an @ only where the host has a spelled "dot", or where words like "write to"
+or "e-mail:" announce an address; "jo at mail.example" on its own stays.
+
 Texts that are null count as empty. Offsets are code points, end exclusive.
 """
 
@@ -48,7 +52,12 @@ DIGIT_WORDS = {
 # ASCII letters only: other alphabets have letters that match "i" or "s" in any case.
 _DIGIT = rf"(?ai:{'|'.join(DIGIT_WORDS)})"
 SPELLED = re.compile(rf"\b{_DIGIT}(?:[ -]{_DIGIT})*\b")
-AT = re.compile(r"(?i)\s?[\[({<]\s?at\s?[\])}>]\s?|(?<=\w) at (?=[\w-]+(?: dot |\s?[\[({<]\s?dot))")
+AT = re.compile(r"(?i)\s?[\[({<]\s?at\s?[\])}>]\s?|(?<=\w) at (?=[\w-]+(?:\.[\w-]+)*(?: dot |\s?[\[({<]\s?dot))")
+# The "at" of an address that the words before it announce.
+ANNOUNCED_AT = re.compile(
+    r"(?i)\b(?:(?:write|mail) to|e-?mail(?: address)?(?: is| to| (?:me|us) at|:)|address(?: is|:)) "
+    r"(?!(?:me|us|him|her|them|it|you) )[\w.%+-]*\w( at )(?=(?:[a-z0-9-]+\.)+[a-z]{2})"
+)
 DOT = re.compile(r"(?i)\s?[\[({<]\s?dot\s?[\])}>]\s?|(?<=\w) dot (?=\w)")
 
 # What makes a text worth normalising. A spelled digit counts if only characters
@@ -112,15 +121,15 @@ class Tape(NamedTuple):
         at = np.arange(len(text), dtype=np.int64)
         return cls(text, at, at + 1)
 
-    def rewrite(self, pattern: re.Pattern, output) -> Tape:
-        """Replace each match by output(match), keeping track of its source."""
+    def rewrite(self, pattern: re.Pattern, output, group: int = 0) -> Tape:
+        """Replace each match, or a group of it, by output(match), keeping track of its source."""
         texts, starts, ends, done = [], [], [], 0
         for m in pattern.finditer(self.text):
-            new = output(m)
-            texts += [self.text[done : m.start()], new]
-            starts += [self.start[done : m.start()], np.full(len(new), self.start[m.start()])]
-            ends += [self.end[done : m.start()], np.full(len(new), self.end[m.end() - 1])]
-            done = m.end()
+            new, (start, end) = output(m), m.span(group)
+            texts += [self.text[done:start], new]
+            starts += [self.start[done:start], np.full(len(new), self.start[start])]
+            ends += [self.end[done:start], np.full(len(new), self.end[end - 1])]
+            done = end
         if not done:
             return self
         texts.append(self.text[done:])
@@ -139,6 +148,7 @@ def normalise(text: str) -> Tape:
     """Undo disguises: look-alikes, invisible characters, at/dot, spelled digits."""
     tape = Tape.of(text)._replace(text=text.translate(LOOKALIKES))
     tape = tape.rewrite(INVISIBLE, lambda m: "")
+    tape = tape.rewrite(ANNOUNCED_AT, lambda m: "@", group=1)
     tape = tape.rewrite(AT, lambda m: "@").rewrite(DOT, lambda m: ".")
     return tape.rewrite(SPELLED, _spelled_digits)
 
@@ -150,6 +160,8 @@ def may_be_disguised(text: str) -> bool:
     lower = text.lower()
     if ("dot" in lower or "at" in lower) and AT_OR_DOT.search(text):
         return True
+    if " at " in lower and ANNOUNCED_AT.search(text):
+        return True
     return any(word in lower for word in DIGIT_WORDS) and bool(NEAR_DIGITS.search(text))
 
 
