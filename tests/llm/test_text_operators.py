@@ -165,7 +165,7 @@ def test_links_match_all_pairs(spark, monkeypatch):
 
 def test_benchmark_windows_match_a_plain_scan(docs, texts, spark, monkeypatch):
     words = decontaminate.words_of
-    items = [(1, " ".join(texts[111].split()[500:530])), (2, texts[205].upper()), (3, "ka lo"), (4, None), (5, "?")]
+    items = [(1, " ".join(texts[111].split()[500:530])), (2, texts[205].upper()), (3, "ka lo"), (4, None), (5, "?"), (None, texts[111][:300])]
     bench = spark.createDataFrame(items, "item_id long, text string")
     wanted = {}
     for i, text in texts.items():
@@ -177,13 +177,15 @@ def test_benchmark_windows_match_a_plain_scan(docs, texts, spark, monkeypatch):
             for k in range(len(own) - size + 1):
                 if tuple(own[k : k + size]) in windows:
                     hit |= set(range(k, k + size))
-                    seen.add(str(item))
+                    seen |= {str(item)} - {"None"}
         wanted[i] = (len(own), len(hit), sorted(seen))
     for chars in (decontaminate.PASS_CHARS, 300):  # one pass, and several
         monkeypatch.setattr(decontaminate, "PASS_CHARS", chars)
         found = decontaminate.benchmark_hits(docs, bench).collect()
         assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == wanted
     assert {1, 2} <= {int(x) for w in wanted.values() for x in w[2]}
+    clean = {r.doc_id for r in decontaminate.keep_clean(docs, bench.where("item_id is null")).collect()}
+    assert clean == set(texts) - {111}
 
 
 def test_repeated_strings_match_a_plain_count(docs, texts, monkeypatch):

@@ -58,20 +58,23 @@ class ShiftTable:
             step = shift.get(last, longest)
             if not step:
                 items = self.ending[last].get(tuple(words[end - length : end]))
-                if items:
+                if items is not None:
                     yield end - length, items
                 step = 1
             end += step
 
 
-def build_tables(items: list[tuple[str, str | None]], window: int) -> list[ShiftTable]:
-    """One shift table for each length among the items' windows."""
+def build_tables(items: list[tuple[str | None, str | None]], window: int) -> list[ShiftTable]:
+    """One shift table for each length among the items' windows.
+
+    A window that only items without an id have is a pattern of no items.
+    """
     by_length: dict[int, dict[tuple, set[str]]] = defaultdict(lambda: defaultdict(set))
     for item, text in items:
         words = tuple(words_of(text))
         length = min(window, len(words))
         for start in range(len(words) - length + 1 if words else 0):
-            by_length[length][words[start : start + length]].add(item)
+            by_length[length][words[start : start + length]] |= {item} - {None}
     return [ShiftTable(length, dict(patterns)) for length, patterns in sorted(by_length.items())]
 
 
@@ -88,7 +91,7 @@ def _merged(spans: list[int]) -> list[int]:
 
 def benchmark_passes(benchmark: DataFrame, id_col: str, text_col: str) -> list[DataFrame]:
     """The benchmark's rows in parts of bounded size, each for one pass."""
-    rows = benchmark.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("string"), F.col(text_col))
+    rows = benchmark.select(F.col(id_col).cast("string"), F.col(text_col))
     chars = rows.agg(F.sum(F.length(text_col))).first()[0] or 0
     passes = int(-(-chars // PASS_CHARS)) or 1
     part = F.pmod(F.xxhash64(rows[0], rows[1]), F.lit(passes))
@@ -108,7 +111,7 @@ def benchmark_hits(
 
     n_hit counts the words inside any occurrence of a window; `items` holds
     the ids of the items that occur, sorted as strings. Null texts have no
-    words; benchmark rows without an id are left out.
+    words; benchmark rows without an id count in n_hit but not in `items`.
     """
     found = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
