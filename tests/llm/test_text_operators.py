@@ -270,6 +270,14 @@ def test_language_of_held_out_texts():
     assert language.score(model, own)[0] == ["aa", "bb", "und", "und", "und"]
 
 
+def test_rare_languages_are_learned_from_large_tables(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_TRAINING_DOCS", 20)
+    rows = [(k, "ka lo mi re", "aa") for k in range(2000)] + [(k, "sch pfu ert ung", "bb") for k in range(2000, 2003)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["aa", "bb"] and np.allclose(np.exp(model.prior), [2000 / 2003, 3 / 2003])
+    assert language.score(model, ["pfu ung sch ert", "mi ka"])[0] == ["bb", "aa"]
+
+
 def test_marginals_match_enumeration():
     potentials, moves = np.array([0.4, -1.0, 2.0, 0.3, -0.5]), np.array([[0.5, -0.6], [-0.6, 0.4]])
     begins = np.array([True, False, False, True, False])

@@ -20,7 +20,7 @@ from trailfold.llm.batches import ddl, map_columns, record_batch
 UNKNOWN = "und"
 ORDERS = (1, 2, 3)
 BITS = 15
-#: About as many labelled texts, chosen by a hash of their id, train the model.
+#: About as many labelled texts of a language, chosen by a hash of their id, train the model.
 MAX_TRAINING_DOCS = 40_000
 SMOOTHING = 0.5
 
@@ -44,10 +44,9 @@ def _bucket_counts(columns: dict[str, str]):
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 chars, _ = ngrams.code_points([text.lower()])
-                own = counts.setdefault(lang, np.zeros((1 << BITS) + 1, np.int64))
-                own[-1] += 1
+                own = counts.setdefault(lang, np.zeros(1 << BITS, np.int64))
                 for order in ORDERS:
-                    own[:-1] += np.bincount(ngrams.hashed_ngrams(chars, order, BITS), minlength=1 << BITS)
+                    own += np.bincount(ngrams.hashed_ngrams(chars, order, BITS), minlength=1 << BITS)
         for lang, own in counts.items():
             some = np.flatnonzero(own)
             yield record_batch(columns, ([lang] * len(some), some, own[some]))
@@ -56,12 +55,16 @@ def _bucket_counts(columns: dict[str, str]):
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fit on rows with text and language, a hashed sample if there are many."""
+    """Fit on rows with text and language, a hashed sample of each language that has many.
+
+    The prior follows the counts of all labelled rows.
+    """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    total = rows.count()
-    if total > MAX_TRAINING_DOCS:
-        share = int(1_000_000 * MAX_TRAINING_DOCS / total)
-        rows = rows.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000)) < share)
+    totals = {r[0]: r[1] for r in rows.groupBy(lang_col).agg(F.count(F.lit(1))).collect()}
+    place = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 40))
+    for lang, total in totals.items():
+        if total > MAX_TRAINING_DOCS:
+            rows = rows.where((F.col(lang_col) != lang) | (place < (MAX_TRAINING_DOCS << 40) // total))
     columns = {"lang": "string", "bucket": "long", "n": "long"}
     counted = (
         rows.select(lang_col, text_col)
@@ -70,12 +73,13 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         .agg(F.sum("n").alias("n"))
         .toPandas()
     )
-    languages = sorted(counted["lang"].unique())
-    table = np.zeros(((1 << BITS) + 1, len(languages)))
+    languages = sorted(totals)
+    table = np.zeros((1 << BITS, len(languages)))
     table[counted["bucket"], [languages.index(x) for x in counted["lang"]]] = counted["n"]
-    smooth = table[:-1] + SMOOTHING
+    smooth = table + SMOOTHING
     weights = np.log(smooth / smooth.sum(axis=0)) if languages else smooth
-    prior = np.log(table[-1] / table[-1].sum()) if languages else table[-1]
+    docs = np.array([totals[x] for x in languages], float)
+    prior = np.log(docs / docs.sum())
     return LanguageModel(languages, weights.astype(np.float32), prior)
 
 
