@@ -24,20 +24,27 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates, one with the smallest id.
 
-    Rows that repeat an id are one document, of which one row stays. Rows
+    Rows that share an id but not their text are documents of their own. Rows
     without an id stay.
     """
-    ensure_checkpoint_dir(spark)
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3).where("doc_id is not null")
-    marked = groups.groupBy(F.col("doc_id").alias("marked_id")).agg(
-        (F.min("component_id") < F.col("marked_id")).alias("copy"), (F.count(F.lit(1)) > 1).alias("repeated")
-    )
+    rows, prints = simhash.linked_prints(docs, shingle_words=3, max_bits=3)
+    first = prints.where("first_id is not null").groupBy("root").agg(F.min(F.struct("first_id", "fp")).alias("first"))
+    first = first.select(F.col("first.first_id").alias("kept_id"), F.col("first.fp").alias("kept_fp")).checkpoint()
+    of_first = (F.col("doc_id") == F.col("kept_id")) & (F.col("fp") == F.col("kept_fp"))
+    marked = rows.where("doc_id is not null").join(first, of_first, "left").groupBy(F.col("doc_id").alias("marked_id"))
+    marked = marked.agg((F.count("kept_id") == 0).alias("copy"), (F.count(F.lit(1)) > 1).alias("repeated"))
     marked = marked.where("copy or repeated").checkpoint()
     repeated = marked.where("repeated and not copy")
     once = docs.join(marked, docs["doc_id"] == marked["marked_id"], "left_anti")
-    return once.unionByName(docs.join(repeated, docs["doc_id"] == repeated["marked_id"], "left_semi").dropDuplicates(["doc_id"]))
+    # Only where an id is repeated does the text decide which of its rows stay.
+    again = docs.join(repeated, docs["doc_id"] == repeated["marked_id"], "left_semi")
+    again = again.select(
+        F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), simhash.text_fingerprint(F.col("text"), 3).alias("fp")
+    )
+    again = again.join(first, (F.col("id") == F.col("kept_id")) & (F.col("fp") == F.col("kept_fp")), "left_semi")
+    return once.unionByName(again.dropDuplicates(["id", "fp"]).select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -56,5 +56,13 @@ def test_each_stage_keeps_what_it_should(spark, scratch, texts):
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
 
 
+def test_distinct_texts_of_a_repeated_id_stay(spark, scratch, texts):
+    rows = [(1, texts[1]), (5, texts[3]), (5, texts[4]), (5, texts[4]), (5, texts[1]), (6, texts[4]), (None, texts[1])]
+    docs = spark.read.parquet(f"{_folder(spark, scratch, 'reused', rows, [])}/documents.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").select("doc_id", "text").collect()
+    wanted = [(1, texts[1]), (5, texts[3]), (5, texts[4]), (None, texts[1])]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, wanted))
+
+
 def test_nothing_in_nothing_out(spark, scratch):
     assert corpus_pipeline.run(spark, _folder(spark, scratch, "empty", [], [])).count() == 0

@@ -24,6 +24,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -76,6 +77,16 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
     )
 
 
+def text_fingerprint(text: Column, shingle_words: int) -> Column:
+    """The same fingerprint as a column beside the others of a table."""
+
+    @F.pandas_udf("long")
+    def prints(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+
+    return prints(text)
+
+
 def chain_budgets(max_bits: int) -> list[int]:
     """Differences allowed in the first 1 to 8 bytes of a viable chain."""
     return [length * max_bits // BYTES for length in range(1, BYTES + 1)]
@@ -210,6 +221,22 @@ def contracted(edges: DataFrame) -> DataFrame:
     return edges.repartition(parts).mapInArrow(_contract, "u long, v long")
 
 
+def linked_prints(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
+) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, fp) of every row, and (fp, first_id, root) of every distinct fingerprint.
+
+    first_id is the smallest id with that fingerprint; the fingerprints of a
+    component have the same root.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
+    prints = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    edges = links(prints.select("fp"), max_bits)
+    member = star_components(contracted(edges)).select(F.col("node").alias("fp"), "root")
+    return rows, prints.join(member, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -219,12 +246,7 @@ def near_duplicates(
     Null and empty texts have fingerprint zero and link like any other; rows
     without an id keep a component of their own fingerprint's smallest id.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    rows = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    prints = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    edges = links(prints.select("fp"), max_bits)
-    member = star_components(contracted(edges)).select(F.col("node").alias("fp"), "root")
-    grouped = prints.join(member, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    rows, grouped = linked_prints(docs, id_col, text_col, shingle_words, max_bits)
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     component = grouped.join(smallest, "root").select("fp", "component_id")
     return rows.join(component, "fp").select(
