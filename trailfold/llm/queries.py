@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailfold.llm import decontaminate, language, packing, pii, quality, simhash, spotsigs, suffixes, toxicity, warc
+from trailfold.llm import decontaminate, language, packing, pii, quality, simhash, spotsigs, suffixes, toxicity, vectorcodes, warc
 from trailfold.session import shared_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -97,3 +97,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     model = quality.train(docs, labels.where(id_share(3) != 1))
     return _classified(quality.quality_scores(docs, model), 0.5)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding as 16 codebook entries, with its squared error."""
+    return vectorcodes.compress(read(spark, folder, "embeddings"), parts=16, entries=64, rounds=2)
