@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailfold.llm import decontaminate, language, packing, pii, quality, simhash, spotsigs, suffixes, toxicity, vectorcodes, warc
+from trailfold.llm import decontaminate, language, packing, pii, quality, simhash, spotsigs, suffixes, suffixtree, toxicity, vectorcodes, warc
 from trailfold.session import shared_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -102,3 +102,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable embedding as 16 codebook entries, with its squared error."""
     return vectorcodes.compress(read(spark, folder, "embeddings"), parts=16, entries=64, rounds=2)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; a seventh is held out of training."""
+    docs = read(spark, folder, "documents")
+    held_out = id_share(7) == 2
+    tree, counts = suffixtree.train(docs.where(~held_out))
+    return suffixtree.text_scores(docs, tree, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
