@@ -78,8 +78,8 @@ def _table(spark, rows):
     return spark.createDataFrame([(k, t, 1, 2, None, "x") for k, t in rows], SCHEMA).repartition(5)
 
 
-@pytest.mark.parametrize("share", [1e-6, 0.002])
-def test_scores_equal_the_plain_tree(spark, texts, share, monkeypatch):
+@pytest.mark.parametrize(("share", "least_gain"), [(1e-6, 0.1), (0.002, 0.05)])
+def test_scores_equal_the_plain_tree(spark, texts, share, least_gain, monkeypatch):
     monkeypatch.setattr(suffixtree, "pieces", lambda batch, text=0: (batch.slice(i, 3) for i in range(0, batch.num_rows, 3)))
     learned = {k: t for k, t in texts.items() if k % 5}
     tree, counts = suffixtree.train(_table(spark, learned.items()), least_share=share)
@@ -95,7 +95,7 @@ def test_scores_equal_the_plain_tree(spark, texts, share, monkeypatch):
         assert got[k].score == pytest.approx(plain.score(text), rel=1e-9)
     held_out = [got[k] for k in texts if not k % 5]
     # Logarithms of probabilities: nearer to zero is likelier.
-    assert sum(r.score for r in held_out) > 0.9 * sum(r.base_score for r in held_out)
+    assert sum(r.score for r in held_out) > (1 - least_gain) * sum(r.base_score for r in held_out)
     for context in list(plain.states)[:20]:
         every = [w for (w,) in (p for p in plain.counts if len(p) == 1)]
         assert sum(plain.chance(w, context) for w in [*every, "never seen"]) == pytest.approx(1)

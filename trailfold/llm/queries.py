@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailfold.llm import decontaminate, language, packing, pii, quality, simhash, spotsigs, suffixes, suffixtree, toxicity, vectorcodes, warc
+from trailfold.llm import collocations, decontaminate, language, packing, pii, quality, simhash
+from trailfold.llm import spotsigs, suffixes, suffixtree, toxicity, vectorcodes, warc
 from trailfold.session import shared_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -112,3 +113,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return suffixtree.text_scores(docs, tree, counts).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that belong together most."""
+    return collocations.collocations(read(spark, folder, "documents"), least=30, top=2000)
