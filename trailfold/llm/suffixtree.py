@@ -116,7 +116,7 @@ def _next_words(key: np.ndarray, n: np.ndarray, size: int, context_n: np.ndarray
     that says nothing new follows it entirely: it leaves everything.
     """
     context = key // size
-    total = lambda values: np.bincount(context, values, minlength=len(context_n))
+    total = lambda values: np.bincount(context, values, minlength=len(context_n)).astype(float)
     kinds, listed = total(np.ones(len(key))), total(n)
     other, expected = context_n - listed, np.maximum(1 - total(parent), 1e-12)
     gain = total(n * np.log(n / context_n[context] / parent))
