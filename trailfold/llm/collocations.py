@@ -35,7 +35,7 @@ SHARDS = 3
 LONGEST = 4
 UNKNOWN = "und"
 #: The table of frequent phrases has two to the power of this many bits.
-BITS = 27
+BITS = 25
 #: Characters that end a run of words; they and A to Z are replaced before words are split.
 BREAKS = ".,;:!?\n\x0b\x0c\r"
 _UPPER = "".join(map(chr, range(65, 91)))
