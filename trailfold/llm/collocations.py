@@ -36,6 +36,8 @@ LONGEST = 4
 UNKNOWN = "und"
 #: The table of frequent phrases has two to the power of this many bits.
 BITS = 25
+#: Parts of a language's phrases that are ranked on their own first.
+RANKED_PARTS = 64
 #: Characters that end a run of words; they and A to Z are replaced before words are split.
 BREAKS = ".,;:!?\n\x0b\x0c\r"
 _UPPER = "".join(map(chr, range(65, 91)))
@@ -119,10 +121,10 @@ def _count(shared, with_words: bool, longest: int, columns: dict[str, str]):
 
 
 def _names(shared, longest: int, columns: dict[str, str]):
-    """The text of every phrase whose bit is set, once for each piece of the input."""
+    """The text of every phrase whose bit is set, once for each partition."""
 
     def run(batches):
-        bits = shared.value
+        bits, known = shared.value, np.zeros(0, np.uint64)
         for batch in batches:
             for piece in pieces(batch, text=1):
                 for lang, words, codes in _runs(piece):
@@ -130,6 +132,9 @@ def _names(shared, longest: int, columns: dict[str, str]):
                     for length, (keys, some) in enumerate(_phrases(lang, words, codes, longest), 1):
                         places = np.flatnonzero(some & _set_bits(bits, keys))
                         found, first = np.unique(keys[places], return_index=True)
+                        new = ~np.isin(found, known, assume_unique=True)
+                        found, first = found[new], first[new]
+                        known = np.union1d(known, found)
                         parts = [words[codes[places[first] - k]] for k in reversed(range(length))]
                         phrases = list(map(" ".join, zip(*parts, strict=True)))
                         yield record_batch(columns, (found.view(np.int64), [lang] * len(found), phrases))
@@ -177,7 +182,7 @@ def count_phrases(
         # After a full cycle only frequent phrases are kept.
         whole = F.col("since") <= scan - shards + 1
         sums = sums.where(~whole | (F.col("n") >= least)).withColumn("whole", whole)
-        sums.write.partitionBy("whole").parquet(f"{folder}/scan_{scan}")
+        sums.write.parquet(f"{folder}/scan_{scan}")
         shared.destroy()
         sums = spark.read.schema(f"{counted}, whole boolean").parquet(f"{folder}/scan_{scan}")
         finished.append(sums.where("whole").select("key", "n"))
@@ -234,9 +239,12 @@ def collocations(
     longer = longer.select("lang", _part(F.col("at.p"), F.col("at.s")).alias("phrase"), "n")
     longer = longer.groupBy("lang", "phrase").agg(F.max("n").alias("longer_n"))
     kept = best.join(longer, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer_n") < inside * F.col("a"), F.lit(True)))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # A language's best are the best of its parts, so no task ranks all its phrases.
+    order = F.desc("cut.score"), F.desc("a"), F.col("phrase")
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
+    for group in (["lang", part], ["lang"]):
+        kept = kept.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= top)
     words = counted.where("phrase = ''").select("lang", "n")
-    return ranked.join(words, "lang").select(
+    return kept.join(words, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
     )
