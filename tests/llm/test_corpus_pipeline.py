@@ -66,3 +66,26 @@ def test_distinct_texts_of_a_repeated_id_stay(spark, scratch, texts):
 
 def test_nothing_in_nothing_out(spark, scratch):
     assert corpus_pipeline.run(spark, _folder(spark, scratch, "empty", [], [])).count() == 0
+
+
+def _languages(spark, rows):
+    return spark.createDataFrame([(k, t, lang, None, 1, 7, "m", 1) for k, (t, lang) in enumerate(rows)], SCHEMA)
+
+
+def test_predicted_language_goes_on(spark, monkeypatch):
+    draw = random.Random(3)
+    other = lambda: " ".join("".join(draw.choices("gru fip wex jom".split(), k=3)) for _ in range(60))
+    rows = [(_prose(draw, 60), "aa") for _ in range(12)] + [(other(), "bb") for _ in range(12)]
+    rows += [(_prose(draw, 60), None), (other(), None), (other(), "aa"), ("12 !", "aa"), (None, "bb")]
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, _languages(spark, rows), "").collect()}
+    assert found == {**dict.fromkeys([*range(12), 24], "aa"), **dict.fromkeys([*range(12, 24), 25, 26], "bb")}
+    monkeypatch.setattr(corpus_pipeline, "LANGUAGES", ["bb"])
+    kept = corpus_pipeline.identify_language(spark, _languages(spark, rows), "").collect()
+    assert {r.doc_id for r in kept} == {*range(12, 24), 25, 26}
+
+
+def test_a_table_without_languages_keeps_its_documents(spark, scratch, texts):
+    docs = _languages(spark, [(t, None) for t in texts.values()])
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted(t for t in texts.values() if t and any(map(str.isalpha, t)))
+    assert {r.lang for r in kept} == {None}

@@ -84,7 +84,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
 
 def score(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], list[float]]:
-    """The likeliest language and its posterior probability for each text."""
+    """The likeliest language, the first by name of equal ones, and its posterior probability for each text."""
     langs, scores = [], []
     for part in ngrams.chunks([t or "" for t in texts]):
         own = [(t or "").lower() for t in texts[part]]
@@ -120,14 +120,29 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     return map_columns(docs.select(F.col(id_col).cast("long"), F.col(text_col)), step, columns)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows whose text has a language, with all their columns."""
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, languages: list[str] | None = None, text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
+    """The rows in a wanted language, with the predicted one as their language.
+
+    All languages are wanted if none are given. Texts without a letter have no
+    language and are dropped. If the model learned no language, nothing can be
+    told about the others: they keep the language they came with, and a choice
+    of languages goes by that.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")
-    def language(texts: pd.Series) -> pd.Series:
-        if not shared.value.languages:
-            return pd.Series([UNKNOWN] * len(texts))
-        return pd.Series(score(shared.value, texts.tolist())[0])
-
-    return docs.where(language(F.col(text_col)) != UNKNOWN)
+    def language(texts: pd.Series, own: pd.Series) -> pd.Series:
+        if shared.value.languages:
+            own = score(shared.value, texts.tolist())[0]
+        return pd.Series([(x or UNKNOWN) if has_letter(t) else None for x, t in zip(own, texts, strict=True)], dtype=object)
+
+    own = F.col(lang_col) if lang_col in docs.columns else F.lit(None).cast("string")
+    # The one-element array keeps the prediction from being made once for each use.
+    found = docs.select("*", F.explode(F.array(language(F.col(text_col), own))).alias("_language"))
+    found = found.where(F.col("_language").isin(languages) if languages is not None else F.col("_language").isNotNull())
+    if lang_col in docs.columns:
+        kept = F.col("_language") if model.languages else F.col(lang_col)
+        found = found.withColumn(lang_col, kept)
+    return found.select(*docs.columns)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailfold.llm.batches import ddl, record_batch
+from trailfold.session import ensure_checkpoint_dir
 
 CHUNK = 1 << 20
 #: Payloads below this size are stored again instead of referred to.
@@ -99,6 +100,7 @@ def write_archives(
 
     Null payloads are empty. Rows without an id are left out: a record needs one.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.where(F.col(id_col).isNotNull()).select(
@@ -110,10 +112,13 @@ def write_archives(
     )
     large = F.col("size") >= LEAST_REVISIT
     stored = rows.where(large).groupBy("sha1", "size").agg(F.max("page_id").alias("stored_id"), F.count(F.lit(1)).alias("n"))
-    stored = stored.where("n > 1").drop("n")
-    refers_to = F.when(large & (F.col("page_id") != F.col("stored_id")), F.col("stored_id"))
-    marked = rows.join(stored, ["sha1", "size"], "left").select("page_id", "url", "html", "sha1", "size", refers_to)
-    return marked.mapInArrow(_write(folder, date), "archive string, records long")
+    # Written before the join: many equal pages can then be split between tasks.
+    stored = stored.where("n > 1").select(F.concat_ws(":", "sha1", "size").alias("payload"), "stored_id").checkpoint()
+    # Pages that can't be revisits get a key of their own.
+    payload = F.when(large, F.concat_ws(":", "sha1", "size")).otherwise(F.col("page_id").cast("string"))
+    refers_to = F.when(F.col("page_id") != F.col("stored_id"), F.col("stored_id"))
+    marked = rows.withColumn("payload", payload).join(stored, "payload", "left")
+    return marked.select("page_id", "url", "html", "sha1", "size", refers_to).mapInArrow(_write(folder, date), "archive string, records long")
 
 
 def _header(lines) -> dict[str, str]:
