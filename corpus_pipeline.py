@@ -17,10 +17,16 @@ from trailfold.llm import decontaminate, language, packing, pii, simhash
 from trailfold.llm.queries import TOKENIZER
 from trailfold.session import ensure_checkpoint_dir, shared_dir
 
+#: Languages that the corpus keeps; all of them if None.
+LANGUAGES: list[str] | None = None
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without an identifiable language, such as null and empty texts."""
-    return language.keep_identified(docs, language.train(docs))
+    """Put the predicted language into `lang`; documents without a letter or in an unwanted language go.
+
+    A table without any labelled language keeps its documents as they are.
+    """
+    return language.keep_identified(docs, language.train(docs), LANGUAGES)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ never shared an account directly are joined through a third.
 The components come from the alternating large-star / small-star rounds of
 Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components
 in MapReduce and Beyond" (SoCC 2014). Each round is a grouped minimum and a
-join over the edge list, so a hub node (an account shared by many visitors)
-is handled by partial aggregation and adaptive skew-join splitting instead of
-one task. The rounds converge in O(log^2 n) steps to a star per component
+join over the edge list. The minima are written before the join, because
+adaptive execution splits a hub node (an account shared by many visitors)
+between tasks only if both sides of a join come straight from a shuffle. The rounds converge in O(log^2 n) steps to a star per component
 around its smallest node. Every round's edges are checkpointed to the
 cluster's checkpoint folder so lineage stays short and a lost executor only
 repeats one round.
@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from trailfold.session import ensure_checkpoint_dir
 
+
 def _sym(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     s = _sym(edges)
-    m = s.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = s.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     # Repeated edges are harmless here: the small-star step that always
     # follows takes minima and returns a distinct edge set.
     return (
@@ -40,7 +41,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     s = _sym(edges).where(F.col("v") <= F.col("u"))
-    m = s.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = s.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     j = s.join(m, "u")
     out = j.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
         j.select("u", F.col("m").alias("v"))
@@ -114,10 +115,12 @@ def identity_clusters(events: DataFrame) -> DataFrame:
         .groupBy("cluster_id")
         .agg(F.count(F.lit(1)).alias("accounts"))
     )
+    # As in the rounds: a giant cluster is split only if its size is written first.
+    member = member.checkpoint()
     sizes = member.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("visitors"))
+    sizes = sizes.join(accounts, "cluster_id", "left").checkpoint()
     return (
         member.join(sizes, "cluster_id")
-        .join(accounts, "cluster_id", "left")
         .select(
             "app_id",
             "cluster_id",
