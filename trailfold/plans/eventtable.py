@@ -61,4 +61,15 @@ def append_events(spark: SparkSession, lines: DataFrame, out_root: str) -> None:
         known = stored.join(days, "event_date", "left_semi").unionByName(stored.where(F.col("event_date").isNull()))
         events = events.join(known.select("line_id"), "line_id", "left_anti")
     # Rebalancing gives each day a few files of even size, also a crowded day.
-    events.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(table)
+    writer = events.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date")
+    # Tells a lookup by visitor which files can't hold one.
+    writer.option("parquet.bloom.filter.enabled#app_id", "true").parquet(table)
+
+
+def visitor_events(spark: SparkSession, out_root: str, app_ids: list[str]) -> DataFrame:
+    """All events of a few visitors, those without a day included.
+
+    The keys are compared as they are written. Row groups whose Bloom filter
+    rules all of them out are skipped.
+    """
+    return read_events(spark, out_root).where(F.col("app_id").isin(app_ids))

@@ -8,8 +8,9 @@ the operators of `trailfold.operators`; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailfold.operators import activity, approx, cooccurrence, graph, ingest, parse, profiles, segments
+from trailfold.operators import activity, approx, cooccurrence, graph, ingest, journeys, parse, profiles, segments, spelling, trends
 from trailfold.plans import eventtable
 from trailfold.session import shared_dir
 from trailfold.sources import textlogs
@@ -361,3 +362,40 @@ def profiles_from_text(spark: SparkSession, paths, cap: int | None = profiles.DE
     raw = textlogs.read_text_logs(spark, paths).withColumnRenamed("seq", "line_id")
     acts = parse.accepted_events(raw.select("line_id", "line"))
     return profiles.profile_table(profiles.build_profiles(acts, cap=cap, order=textlogs.file_order("line_id")))
+
+
+# Journeys and trends --------------------------------------------------------
+
+
+def event_funnels(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.event_funnels(_events(spark, root, keep=("log_time",)))
+
+
+def account_at_event(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.account_at_event(_events(spark, root))
+
+
+def frequent_paths(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.frequent_paths(_events(spark, root))
+
+
+def fading_interests(spark: SparkSession, root: str, as_of: str = "2026-10-15 00:00:00 UTC") -> DataFrame:
+    return trends.fading_interests(_events(spark, root, keep=("log_time",), keep_fields=(8,)), as_of)
+
+
+def traffic_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return trends.traffic_anomalies(_events(spark, root, keep=("log_time",)))
+
+
+def keyword_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return spelling.keyword_corrections(_events(spark, root))
+
+
+def visitor_lookup(spark: SparkSession, root: str, app_ids: list[str] | None = None) -> DataFrame:
+    """All events of the given visitors; without any given, of the last 20 stored profiles'."""
+    if app_ids is None:
+        latest = Tables(spark, root).stored_profiles().orderBy(F.desc("row_id")).limit(20)
+        app_ids = [r.app_id for r in latest.select("app_id").collect()]
+    table = shared_dir(spark, "event_table")
+    eventtable.append_events(spark, _lines(spark, root), table)
+    return eventtable.visitor_events(spark, table, app_ids)

@@ -529,3 +529,53 @@ SELECT app_id, count(*) FILTER (WHERE fresh) AS collapsed_tokens,
   count(*) FILTER (WHERE fresh AND before > 101) AS dropped_tokens,
   CAST(coalesce(sum({_len16('token')} + 1) FILTER (WHERE fresh AND before <= 101), 0) - 1 AS INTEGER) AS capped_length
 FROM cum GROUP BY app_id"""
+
+EVENT_FUNNELS_SQL = _with(_CLASSIFIED) + """,
+t AS (SELECT app_id, line_id, epoch(event_time) AS t, left(token, 2) AS kind, CAST(event_time AS DATE) AS event_date
+      FROM dev WHERE event_time IS NOT NULL),
+s AS (SELECT * FROM t WHERE kind = '@@'),
+steps AS (
+  SELECT s.line_id, c.t AS ct, c.line_id AS cl, s.t + 1800 AS until, s.app_id
+  FROM s JOIN t c ON c.app_id = s.app_id AND c.kind = '##' AND (c.t > s.t OR (c.t = s.t AND c.line_id > s.line_id)) AND c.t <= s.t + 1800
+),
+viewed AS (
+  SELECT DISTINCT k.line_id
+  FROM steps k JOIN t p ON p.app_id = k.app_id AND p.kind = '!!' AND (p.t > k.ct OR (p.t = k.ct AND p.line_id > k.cl)) AND p.t <= k.until
+)
+SELECT event_date, count(DISTINCT app_id) AS searched,
+       count(DISTINCT app_id) FILTER (WHERE line_id IN (SELECT line_id FROM steps)) AS opened_category,
+       count(DISTINCT app_id) FILTER (WHERE line_id IN (SELECT line_id FROM viewed)) AS viewed_product
+FROM s GROUP BY event_date"""
+
+ACCOUNT_AT_EVENT_SQL = _with(_CLASSIFIED) + """,
+near AS (
+  SELECT line_id, app_id, user_id,
+    last_value(user_id IGNORE NULLS) OVER (PARTITION BY app_id ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier,
+    first_value(user_id IGNORE NULLS) OVER (PARTITION BY app_id ORDER BY line_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later
+  FROM dev
+)
+SELECT line_id, app_id, coalesce(user_id, earlier, later) AS user_id,
+       CASE WHEN user_id IS NOT NULL THEN 'own' WHEN earlier IS NOT NULL THEN 'earlier'
+            WHEN later IS NOT NULL THEN 'later' ELSE 'none' END AS basis
+FROM near"""
+
+FADING_INTERESTS_SQL = _with(_CLASSIFIED) + f"""
+SELECT app_id, f8 AS category_code, count(*) AS events,
+       sum(pow(0.5, (epoch(TIMESTAMP '2026-10-15 00:00:00') - epoch(event_time)) / 604800)) AS interest
+FROM dev WHERE event_time < TIMESTAMP '2026-10-15 00:00:00' AND f8 <> '-' AND NOT {_blank('f8')}
+GROUP BY app_id, f8"""
+
+TRAFFIC_ANOMALIES_SQL = _with(_CLASSIFIED) + """,
+t AS (SELECT date_trunc('hour', event_time) AS event_hour FROM dev WHERE event_time IS NOT NULL),
+h AS (
+  SELECT d.day + to_hours(CAST(o.h AS BIGINT)) AS event_hour, o.h, isodow(d.day) >= 6 AS weekend,
+         (SELECT count(*) FROM t WHERE t.event_hour = d.day + to_hours(CAST(o.h AS BIGINT))) AS events
+  FROM (SELECT DISTINCT CAST(event_hour AS DATE) AS day FROM t) d, range(24) o(h)
+),
+b AS (SELECT *, median(events) OVER (PARTITION BY h, weekend) AS baseline FROM h),
+s AS (SELECT *, median(abs(events - baseline)) OVER (PARTITION BY h, weekend) AS spread FROM b)
+SELECT event_hour, events, baseline, spread, abs(events - baseline) > 5 * greatest(spread, 1) AS unusual FROM s"""
+
+VISITOR_LOOKUP_SQL = _with(_CLASSIFIED) + """
+SELECT line_id, event_date, event_time, received_at, app_id, user_id, ip, kind, value FROM kinds
+WHERE app_id IN (SELECT app_id FROM stored_profiles ORDER BY row_id DESC LIMIT 20)"""
