@@ -31,7 +31,8 @@ from trailfold.llm.batches import ddl, record_batch
 from trailfold.llm.words import pieces
 from trailfold.session import ensure_checkpoint_dir, shared_dir
 
-SHARDS = 3
+#: With more shards, longer phrases join earlier, but unfinished counts are rewritten more often.
+SHARDS = 2
 LONGEST = 4
 UNKNOWN = "und"
 #: The table of frequent phrases has two to the power of this many bits.
@@ -74,10 +75,19 @@ def _empty_key(lang: str) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest("", xxhash.xxh3_64_intdigest(lang))).astype(np.int64))
 
 
-def _set_bits(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether the table has the bit of each hash."""
-    place = keys >> np.uint64(62 - len(bits).bit_length())
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+def _frequent(bits: np.ndarray, keys: np.ndarray, some: np.ndarray, shorter: np.ndarray | None) -> np.ndarray:
+    """Where a phrase ends that has its bit, as have both phrases one word shorter."""
+    found = some if shorter is None else _joined(some, shorter)
+    found = np.flatnonzero(found)
+    place = keys[found] >> np.uint64(62 - len(bits).bit_length())
+    out = np.zeros(len(some), bool)
+    out[found] = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    return out
+
+
+def _joined(some: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Where both phrases end that are one word shorter: here, and a word before."""
+    return some & shorter & np.concatenate([[False], shorter[:-1]])
 
 
 def bit_table(phrases: DataFrame) -> np.ndarray:
@@ -104,18 +114,17 @@ def _count(shared, with_words: bool, longest: int, columns: dict[str, str]):
         for batch in batches:
             for piece in pieces(batch, text=1):
                 for lang, words, codes in _runs(piece):
-                    frequent = None
+                    frequent = [None, None]
                     for length, (keys, some) in enumerate(_phrases(lang, words, codes, longest), 1):
                         if length == 1:
                             chosen = some & with_words
                             if with_words:
                                 yield record_batch(columns, ([_empty_key(lang)], [0], [int(some.sum())]))
                         else:
-                            chosen = some.copy()
-                            chosen[1:] &= frequent[0][:-1] & frequent[0][1:] & ~(frequent[1][:-1] & frequent[1][1:])
+                            chosen = _joined(some, frequent[0]) & ~_joined(some, frequent[1])
                         found, n = np.unique(keys[chosen], return_counts=True)
                         yield record_batch(columns, (found.view(np.int64), np.full(len(found), length), n))
-                        frequent = [some & _set_bits(bits, keys) for bits in (now, cycle_ago)]
+                        frequent = [_frequent(bits, keys, some, f) for bits, f in zip((now, cycle_ago), frequent)]
 
     return run
 
@@ -129,8 +138,10 @@ def _names(shared, longest: int, columns: dict[str, str]):
             for piece in pieces(batch, text=1):
                 for lang, words, codes in _runs(piece):
                     yield record_batch(columns, ([_empty_key(lang)], [lang], [""]))
+                    frequent = None
                     for length, (keys, some) in enumerate(_phrases(lang, words, codes, longest), 1):
-                        places = np.flatnonzero(some & _set_bits(bits, keys))
+                        frequent = _frequent(bits, keys, some, frequent)
+                        places = np.flatnonzero(frequent)
                         found, first = np.unique(keys[places], return_index=True)
                         new = ~np.isin(found, known, assume_unique=True)
                         found, first = found[new], first[new]
