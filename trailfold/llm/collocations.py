@@ -31,6 +31,8 @@ from trailfold.llm.batches import ddl, record_batch
 from trailfold.llm.words import pieces
 from trailfold.session import ensure_checkpoint_dir, shared_dir
 
+#: Bytes of text counted at a time: the more, the fewer phrases come up again.
+PIECE = 1 << 24
 #: With more shards, longer phrases join earlier, but unfinished counts are rewritten more often.
 SHARDS = 2
 LONGEST = 4
@@ -112,7 +114,7 @@ def _count(shared, with_words: bool, longest: int, columns: dict[str, str]):
     def run(batches):
         now, cycle_ago = shared.value
         for batch in batches:
-            for piece in pieces(batch, text=1):
+            for piece in pieces(batch, 1, PIECE):
                 for lang, words, codes in _runs(piece):
                     frequent = [None, None]
                     for length, (keys, some) in enumerate(_phrases(lang, words, codes, longest), 1):
@@ -133,9 +135,9 @@ def _names(shared, longest: int, columns: dict[str, str]):
     """The text of every phrase whose bit is set, once for each partition."""
 
     def run(batches):
-        bits, known = shared.value, np.zeros(0, np.uint64)
+        bits, named = shared.value, {}
         for batch in batches:
-            for piece in pieces(batch, text=1):
+            for piece in pieces(batch, 1, PIECE):
                 for lang, words, codes in _runs(piece):
                     yield record_batch(columns, ([_empty_key(lang)], [lang], [""]))
                     frequent = None
@@ -143,9 +145,10 @@ def _names(shared, longest: int, columns: dict[str, str]):
                         frequent = _frequent(bits, keys, some, frequent)
                         places = np.flatnonzero(frequent)
                         found, first = np.unique(keys[places], return_index=True)
+                        known = named.get((lang, length), found[:0])
                         new = ~np.isin(found, known, assume_unique=True)
                         found, first = found[new], first[new]
-                        known = np.union1d(known, found)
+                        named[lang, length] = np.sort(np.concatenate([known, found]))
                         parts = [words[codes[places[first] - k]] for k in reversed(range(length))]
                         phrases = list(map(" ".join, zip(*parts, strict=True)))
                         yield record_batch(columns, (found.view(np.int64), [lang] * len(found), phrases))
@@ -189,7 +192,7 @@ def count_phrases(
         shard = texts.where(F.col("shard") == scan % shards).select("lang", "text")
         new = shard.mapInArrow(_count(shared, scan < shards, longest, columns), ddl(columns))
         new = new.select("key", "length", F.lit(scan).alias("since"), "n")
-        sums = unfinished.unionByName(new).groupBy("key", "length").agg(F.min("since").alias("since"), F.sum("n").alias("n"))
+        sums = unfinished.unionByName(new).groupBy("key").agg(F.max("length").alias("length"), F.min("since").alias("since"), F.sum("n").alias("n"))
         # After a full cycle only frequent phrases are kept.
         whole = F.col("since") <= scan - shards + 1
         sums = sums.where(~whole | (F.col("n") >= least)).withColumn("whole", whole)
