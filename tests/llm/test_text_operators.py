@@ -278,11 +278,12 @@ def test_rare_languages_are_learned_from_large_tables(spark, monkeypatch):
     assert language.score(model, ["pfu ung sch ert", "mi ka"])[0] == ["bb", "aa"]
 
 
-def test_marginals_match_enumeration():
-    potentials, moves = np.array([0.4, -1.0, 2.0, 0.3, -0.5]), np.array([[0.5, -0.6], [-0.6, 0.4]])
-    begins = np.array([True, False, False, True, False])
-    wanted = np.zeros(5)
-    for part in (slice(0, 3), slice(3, 5)):
+@pytest.mark.parametrize("moves", [[[0.5, -0.6], [-0.6, 0.4]], [[1.5, -1.5], [-1.5, 1.5]], [[-1.5, 1.5], [1.5, -1.5]]])
+def test_marginals_match_enumeration(moves):
+    potentials = np.array([0.4, -1.0, 2.0, 0.3, -0.5] + [0.1, -0.2, 0.0] * 4)
+    moves, begins = np.array(moves), np.isin(np.arange(17), (0, 3))
+    wanted = np.zeros(17)
+    for part in (slice(0, 3), slice(3, 17)):
         size, total = part.stop - part.start, 0.0
         for states in np.ndindex(*[2] * size):
             s = np.array(states)
@@ -290,7 +291,7 @@ def test_marginals_match_enumeration():
             wanted[part] += weight * s
             total += weight
         wanted[part] /= total
-    assert np.allclose(toxicity.marginals(potentials, begins, moves), wanted, atol=1e-6)
+    assert np.allclose(toxicity.marginals(potentials, begins, moves), wanted, atol=1e-9)
 
 
 def test_classifiers_on_held_out_texts():

@@ -1,7 +1,8 @@
 """Text quality by supervised subword embeddings.
 
-Words and character n-grams are hashed into one table of learned vectors. A
-document is the average of its features' vectors, and a softmax over that
+Words and character n-grams are hashed into one table of learned vectors, as
+are pairs of equal words that stand close together, which mark texts that
+repeat themselves. A document is the average of its features' vectors, and a softmax over that
 average gives its class ("Bag of Tricks for Efficient Text Classification",
 Joulin et al., 2017). Vectors and softmax are trained together by stochastic
 gradient descent in numpy on a bounded sample of labelled texts.
@@ -26,6 +27,8 @@ from trailfold.llm.samples import labelled_texts
 BITS = 18
 ORDERS = (2, 3, 4)
 DIMENSIONS = 8
+#: A word that equals the one so many places before it is a feature of its own.
+REPEATS = (1, 2, 3, 4)
 EPOCHS = 12
 LEARNING_RATE = 1.0
 #: Labelled texts of each class that train the model, at most.
@@ -39,8 +42,11 @@ class QualityModel(NamedTuple):
 
 
 def _word_buckets(text: str) -> np.ndarray:
+    """Buckets of all words, then of all repetitions."""
     words = text.encode("utf-8", "surrogatepass").split()
-    return np.fromiter(map(crc32, words), np.uint32, len(words)) >> np.uint32(32 - BITS)
+    hashes = np.fromiter(map(crc32, words), np.uint32, len(words))
+    repeats = [np.full((hashes[d:] == hashes[:-d]).sum(), crc32(b"repeated %d" % d), np.uint32) for d in REPEATS]
+    return np.concatenate([hashes, *repeats]) >> np.uint32(32 - BITS)
 
 
 def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -102,12 +108,17 @@ def score(model: QualityModel, texts: list[str | None]) -> np.ndarray:
 
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality") -> QualityModel:
+    """Train on up to MAX_PER_CLASS labelled texts of each class.
+
+    Rows with a null text, id or label teach nothing. With texts of one class
+    only, every document is counted to it; with none, scores are 0.5.
+    """
     sample, share = labelled_texts(docs, labels, label_col, MAX_PER_CLASS)
     return fit(sample["text"].tolist(), sample["label"].to_numpy(), share)
 
 
 def quality_scores(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, score) for every row."""
+    """(doc_id, score) for every row; null texts count as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_columns(
         docs.select(F.col(id_col).cast("long"), F.col(text_col)),

@@ -1,9 +1,10 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 The field labels every word as clean or toxic. Its features are the word and
-its first letters; its transitions let toxic words support their neighbours.
-Training words are labelled from document labels: in toxic documents, words
-that occur much more often there than in clean ones are toxic. Forward and
+its stem (the first letters); its transitions let toxic words support their
+neighbours. Training words are labelled from document labels: in toxic
+documents, words and stems that far more of these documents hold than of the
+clean ones, and not by chance, are toxic. Forward and
 backward messages give each word's marginal probability, the marginals give
 the offending spans, and a logistic curve fitted on documents that the field
 did not see turns a document's marginals into its score.
@@ -23,20 +24,23 @@ from trailfold.llm.batches import map_columns
 from trailfold.llm.samples import labelled_texts
 
 WORD = re.compile(r"[^\W\d_]+")
-PREFIX = 6
+STEM = 5
 #: Labelled texts of each class that train the model, at most.
 MAX_PER_CLASS = 2500
-#: A word counts as toxic from so many toxic documents and so many times the clean rate on.
-LEAST_DOCS, LEAST_RATIO = 3, 6.0
+#: A word or stem counts as toxic from so many times the clean documents' rate
+#: on, if the log-likelihood ratio of the two rates is so large.
+LEAST_RATIO, LEAST_EVIDENCE = 5.0, 15.0
 ROUNDS = 40
-#: Steps after which messages along the chain no longer change.
-MESSAGE_STEPS = 16
+#: Messages along the chain are passed on until none changes by more than this share.
+SETTLED = 1e-10
 SPAN_MARGINAL = 0.5
+#: A missed toxic text weighs as much as so many clean ones called toxic.
+MISS_COST = 3.0
 
 
 class ToxicityModel(NamedTuple):
     words: dict[str, float]
-    prefixes: dict[str, float]
+    stems: dict[str, float]
     bias: float
     #: Log-potentials of going from state i (row) to state j: 0 clean, 1 toxic.
     moves: np.ndarray
@@ -44,25 +48,37 @@ class ToxicityModel(NamedTuple):
     curve: np.ndarray
 
     def potential(self, word: str) -> float:
-        return self.bias + self.words.get(word, 0.0) + self.prefixes.get(word[:PREFIX], 0.0)
+        return self.bias + self.words.get(word, 0.0) + self.stems.get(word[:STEM], 0.0)
 
 
-def messages(potentials: np.ndarray, begins: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def messages(
+    potentials: np.ndarray,
+    begins: np.ndarray,
+    moves: np.ndarray,
+    start: tuple[np.ndarray, np.ndarray] | None = None,
+    settled: float = SETTLED,
+) -> tuple[np.ndarray, np.ndarray]:
     """Forward and backward odds of the toxic state at every word.
 
     All documents lie in one array; `begins` marks their first words. Each
-    step passes every message one word on. A message fades with distance, so
-    a fixed number of steps reaches the exact values to rounding.
+    step passes every message one word on, until the messages stand still.
+    They are exact then: only exact messages reproduce themselves. Messages
+    fade with distance, so that takes few steps, and never more than the
+    longest document has words; messages of a similar field as `start` save
+    some of them.
     """
     (t00, t01), (t10, t11) = np.exp(moves)
     own = np.exp(np.clip(potentials, -30, 30))
     ends = np.r_[begins[1:], True] if len(begins) else begins
-    forward, backward = own.copy(), np.ones(len(own))
-    for _ in range(MESSAGE_STEPS):
+    forward, backward = start or (own, np.ones(len(own)))
+    moving = len(own) > 0
+    while moving:
         before = np.r_[1.0, forward[:-1]]
-        forward = own * np.where(begins, 1.0, (t01 + t11 * before) / (t00 + t10 * before))
+        ahead = own * np.where(begins, 1.0, (t01 + t11 * before) / (t00 + t10 * before))
         after = np.r_[(own * backward)[1:], 1.0]
-        backward = np.where(ends, 1.0, (t10 + t11 * after) / (t00 + t01 * after))
+        back = np.where(ends, 1.0, (t10 + t11 * after) / (t00 + t01 * after))
+        moving = max(np.abs(ahead / forward - 1).max(), np.abs(back / backward - 1).max()) > settled
+        forward, backward = ahead, back
     return forward, backward
 
 
@@ -84,36 +100,43 @@ def _move_shares(forward, backward, own, begins, moves) -> np.ndarray:
     return pairs[inner].sum(axis=0)
 
 
-def toxic_words(docs: list[list[str]], labels: np.ndarray) -> set[str]:
-    """Words that mark toxic documents."""
-    seen = [Counter(w for d, y in zip(docs, labels, strict=True) if y == v for w in set(d)) for v in (0, 1)]
+def toxic_terms(docs: list[set[str]], labels: np.ndarray) -> set[str]:
+    """Terms that mark toxic documents, each document given as the set of its terms."""
+    seen = [Counter(t for d, y in zip(docs, labels, strict=True) if y == v for t in d) for v in (0, 1)]
     clean, toxic = (max(1, int((labels == v).sum())) for v in (0, 1))
-    return {
-        w
-        for w, n in seen[1].items()
-        if n >= LEAST_DOCS and n / toxic >= LEAST_RATIO * (seen[0][w] + 0.5) / clean
-    }
+    found = set()
+    for term, n in seen[1].items():
+        other = seen[0][term]
+        if n / toxic >= LEAST_RATIO * other / clean:
+            mean = (n + other) / (clean + toxic)
+            evidence = 2 * n * np.log(n / (toxic * mean))
+            if other:
+                evidence += 2 * other * np.log(other / (clean * mean))
+            if evidence >= LEAST_EVIDENCE:
+                found.add(term)
+    return found
 
 
 def _fit_field(docs: list[list[str]], labels: np.ndarray) -> tuple[dict, dict, float, np.ndarray]:
     """Weights of the field, by gradient ascent on the labelled words' likelihood."""
-    marks = toxic_words(docs, labels)
+    words = toxic_terms([set(d) for d in docs], labels)
+    stems = toxic_terms([{w[:STEM] for w in d} for d in docs], labels)
     flat = [w for d in docs for w in d]
     begins = np.zeros(len(flat), bool)
     begins[np.cumsum([0, *map(len, docs[:-1])])] = True
-    truth = np.array([y == 1 and w in marks for d, y in zip(docs, labels, strict=True) for w in d])
-    # Only features of toxic words carry weights; all others share the bias.
-    vocabulary = [{w: k + 1 for k, w in enumerate(sorted(marks))}, {}]
-    vocabulary[1] = {p: k + 1 for k, p in enumerate(sorted({w[:PREFIX] for w in marks}))}
-    ids = [np.array([vocabulary[0].get(w, 0) for w in flat]), np.array([vocabulary[1].get(w[:PREFIX], 0) for w in flat])]
+    truth = np.array([y == 1 and (w in words or w[:STEM] in stems) for d, y in zip(docs, labels, strict=True) for w in d])
+    # Only toxic words and stems carry weights; all others share the bias.
+    vocabulary = [{t: k + 1 for k, t in enumerate(sorted(terms))} for terms in (words, stems)]
+    ids = [np.array([vocabulary[0].get(w, 0) for w in flat]), np.array([vocabulary[1].get(w[:STEM], 0) for w in flat])]
     weights = [np.zeros(len(v) + 1) for v in vocabulary]
     squares = [np.full(len(v) + 1, 1e-6) for v in vocabulary]
     bias, bias_square, moves, move_square = -3.0, 1e-6, np.zeros((2, 2)), np.full((2, 2), 1e-6)
     inner = ~begins[1:]
     seen_moves = np.array([[np.sum((truth[:-1] == i) & (truth[1:] == j) & inner) for j in (0, 1)] for i in (0, 1)])
+    passed = None
     for _ in range(ROUNDS):
         potentials = bias + weights[0][ids[0]] + weights[1][ids[1]]
-        forward, backward = messages(potentials, begins, moves)
+        passed = forward, backward = messages(potentials, begins, moves, passed, settled=1e-4)
         odds = forward * backward
         wrong = truth - odds / (1 + odds)
         for k in (0, 1):
@@ -137,10 +160,10 @@ def _evidence(p: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 
 def _fit_curve(evidence: np.ndarray, lengths: np.ndarray, labels: np.ndarray, share: float) -> np.ndarray:
-    """Logistic regression by Newton's method, with classes as frequent as in use."""
+    """Logistic regression by Newton's method, with classes as frequent as in use and misses costlier."""
     x = np.stack([np.ones(len(labels)), np.log1p(evidence), np.log1p(lengths)], axis=1)
     mean = np.clip(labels.mean(), 1e-6, 1 - 1e-6)
-    weight = np.where(labels == 1, share / mean, (1 - share) / (1 - mean))
+    weight = np.where(labels == 1, MISS_COST * share / mean, (1 - share) / (1 - mean))
     curve, ridge = np.zeros(3), np.diag([1e-3, 1e-3, 1.0])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
@@ -165,7 +188,7 @@ def fit(texts: list[str], labels: np.ndarray, share: float) -> ToxicityModel:
     field = [k for k in range(len(docs)) if not held[k]]
     if len(set(labels[held].tolist())) < 2 or len(set(labels[field].tolist())) < 2:
         return nothing
-    model = nothing._replace(**dict(zip(("words", "prefixes", "bias", "moves"), _fit_field([docs[k] for k in field], labels[field]), strict=True)))
+    model = nothing._replace(**dict(zip(("words", "stems", "bias", "moves"), _fit_field([docs[k] for k in field], labels[field]), strict=True)))
     own = [docs[k] for k in np.flatnonzero(held)]
     evidence = _evidence(*tag(model, Potentials(model), own))
     return model._replace(curve=_fit_curve(evidence, np.array([len(d) for d in own]), labels[held], share))
@@ -218,6 +241,11 @@ def score(model: ToxicityModel, potentials: Potentials, texts: list[str | None])
 
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic") -> ToxicityModel:
+    """Train on up to MAX_PER_CLASS labelled texts of each class.
+
+    Rows with a null text, id or label teach nothing. Without texts of both
+    classes, every document gets the same low score.
+    """
     sample, share = labelled_texts(docs, labels, label_col, MAX_PER_CLASS)
     return fit(sample["text"].tolist(), sample["label"].to_numpy(), share)
 
