@@ -91,13 +91,12 @@ def marginals(potentials: np.ndarray, begins: np.ndarray, moves: np.ndarray) ->
 
 def _move_shares(forward, backward, own, begins, moves) -> np.ndarray:
     """Expected number of each transition."""
+    (t00, t01), (t10, t11) = np.exp(moves)
     inner = ~begins[1:]
-    table = np.exp(moves)
-    left = np.stack([np.ones(len(forward) - 1), forward[:-1]], axis=1)
-    right = np.stack([np.ones(len(forward) - 1), (own * backward)[1:]], axis=1)
-    pairs = left[:, :, None] * table * right[:, None, :]
-    pairs /= pairs.sum(axis=(1, 2), keepdims=True)
-    return pairs[inner].sum(axis=0)
+    left, right = forward[:-1][inner], (own * backward)[1:][inner]
+    total = t00 + t01 * right + t10 * left + t11 * left * right
+    up, down = (t01 * right / total).sum(), (t10 * left / total).sum()
+    return np.array([[(t00 / total).sum(), up], [down, (t11 * left * right / total).sum()]])
 
 
 def toxic_terms(docs: list[set[str]], labels: np.ndarray) -> set[str]:
