@@ -9,6 +9,7 @@ import itertools
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from trailfold.operators import cooccurrence, graph
@@ -124,3 +125,41 @@ def test_recommendations(spark):
         ("f", 1, "P1", 3),
         ("f", 2, "P2", 3),
     ]
+
+
+def _brute_recommendations(rows, min_visitors, top):
+    pairs = _brute_pairs(rows, min_visitors)
+    sets = {}
+    for v, p in rows:
+        sets.setdefault(v, set()).add(p)
+    found = []
+    for v, own in sets.items():
+        scores = {}
+        for (a, b), n in pairs.items():
+            for mine, other in ((a, b), (b, a)):
+                if mine in own and other not in own:
+                    scores[other] = scores.get(other, 0) + n
+        best = sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:top]
+        found += [(v, rank, p, n) for rank, (p, n) in enumerate(best, 1)]
+    return sorted(found)
+
+
+def test_recommendations_in_blocks(spark, monkeypatch):
+    # Small limits cut both visitors and candidates into several blocks.
+    monkeypatch.setattr(cooccurrence, "MOST_LINKS", 60)
+    monkeypatch.setattr(cooccurrence, "MOST_VIEWS", 100)
+    rnd = random.Random(3)
+    rows = [(f"v{v}", f"P{int(40 * rnd.random() ** 2)}") for v in range(80) for _ in range(rnd.randrange(1, 9))]
+    events = spark.createDataFrame([(v, "!!" + p) for v, p in rows], "app_id string, token string")
+    got = sorted(tuple(r) for r in cooccurrence.recommend_products(events, top=4).collect())
+    assert got == _brute_recommendations(rows, 3, 4)
+
+
+def test_visitors_pass_on_only_their_best_candidates():
+    # One popular product is linked to a thousand others; three are left of them.
+    views = pa.table({"app_id": ["a", "b"], "product": [0, 0]})
+    links = pa.table({"product": [0] * 1000, "other": list(range(1, 1001)), "visitors": [5] * 998 + [9, 7]})
+    best = cooccurrence._best_candidates(3)(views, links).to_pylist()
+    assert sorted((r["app_id"], r["product"], r["score"]) for r in best) == [
+        (v, p, n) for v in "ab" for p, n in ((1, 5), (999, 9), (1000, 7))
+    ]
