@@ -163,3 +163,14 @@ def test_visitors_pass_on_only_their_best_candidates():
     assert sorted((r["app_id"], r["product"], r["score"]) for r in best) == [
         (v, p, n) for v in "ab" for p, n in ((1, 5), (999, 9), (1000, 7))
     ]
+
+
+def test_more_proposed_pairs_meet_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "MET_PAIRS", 100)
+    rows = [(f"v{v}", f"P{p}") for v in range(10) for p in range(20)]
+    seen = spark.createDataFrame(rows, "app_id string, product string")
+    pairs = cooccurrence.product_pairs(seen)
+    assert {r.visitors for r in pairs.collect()} == {10} and pairs.count() == 190
+    # Two visitors are set aside; the other eight propose 400 pairs each.
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression [app_id") == 2 and ", 32" in plan
