@@ -68,5 +68,31 @@ def test_bits_set_by_other_phrases_change_nothing(spark, rows, monkeypatch):
     assert sorted(map(tuple, got.collect())) == _plain(rows, 8, 2000)
 
 
+def test_a_phrase_is_not_named_by_every_partition_that_holds_it(spark, monkeypatch):
+    sent, names = spark.sparkContext.accumulator(0), collocations._names
+
+    def counted(*args):
+        def run(batches):
+            for batch in names(*args)(batches):
+                sent.add(sum(phrase != "" for phrase in batch.column(2).to_pylist()))
+                yield batch
+
+        return run
+
+    monkeypatch.setattr(collocations, "_names", counted)
+    monkeypatch.setattr(collocations, "FIRST_LOOK", 32)
+    rows = [(k, "ka lo mi re", "aa") for k in range(640)]
+    table = spark.createDataFrame([(*r, None, 1, "k", 9) for r in rows], SCHEMA).repartition(20)
+    # One file a task, so that there are as many partitions as in a large table.
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        found = collocations.count_phrases(table, least=30).where("phrase != ''").count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == 10
+    assert sent.value <= 20 * found
+
+
 def test_no_rows(spark, rows):
     assert collocations.collocations(_table(spark, rows).limit(0)).collect() == []

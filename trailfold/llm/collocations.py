@@ -19,6 +19,7 @@ them share a hash.
 from __future__ import annotations
 
 from collections import deque
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ from trailfold.session import ensure_checkpoint_dir, shared_dir
 PIECE = 1 << 24
 #: With more shards, longer phrases join earlier, but unfinished counts are rewritten more often.
 SHARDS = 2
+#: The first shard's texts are this many times those in which phrases are looked up first.
+FIRST_LOOK = 8
 LONGEST = 4
 UNKNOWN = "und"
 #: The table of frequent phrases has two to the power of this many bits.
@@ -132,10 +135,13 @@ def _count(shared, with_words: bool, longest: int, columns: dict[str, str]):
 
 
 def _names(shared, longest: int, columns: dict[str, str]):
-    """The text of every phrase whose bit is set, once for each partition."""
+    """The text of every phrase that has its bit in both tables, once for each partition.
+
+    The first table has the frequent phrases, the second those without a text so far.
+    """
 
     def run(batches):
-        bits, named = shared.value, {}
+        (bits, missing), named = shared.value, {}
         for batch in batches:
             for piece in pieces(batch, 1, PIECE):
                 for lang, words, codes in _runs(piece):
@@ -143,7 +149,7 @@ def _names(shared, longest: int, columns: dict[str, str]):
                     frequent = None
                     for length, (keys, some) in enumerate(_phrases(lang, words, codes, longest), 1):
                         frequent = _frequent(bits, keys, some, frequent)
-                        places = np.flatnonzero(frequent)
+                        places = np.flatnonzero(_frequent(missing, keys, frequent, None))
                         found, first = np.unique(keys[places], return_index=True)
                         known = named.get((lang, length), found[:0])
                         new = ~np.isin(found, known, assume_unique=True)
@@ -156,6 +162,30 @@ def _names(shared, longest: int, columns: dict[str, str]):
     return run
 
 
+def _with_names(texts: DataFrame, counts: DataFrame, slices: range, longest: int, folder: str) -> DataFrame:
+    """(lang, phrase, n) for the (key, n) of all frequent phrases.
+
+    A frequent phrase turns up in most parts of the texts. It is looked up in
+    one slice of them after the other, and only until it is found, so that
+    its text is not sent from every partition that holds it.
+    """
+    spark, columns = texts.sparkSession, {"key": "long", "lang": "string", "phrase": "string"}
+    bits = wanted = bit_table(counts)
+    missing, named = counts, []
+    for place in slices:
+        shared = spark.sparkContext.broadcast((bits, wanted))
+        found = texts.where(F.col("slice") == place).select("lang", "text").mapInArrow(_names(shared, longest, columns), ddl(columns))
+        missing.join(found.distinct(), "key", "left").write.parquet(f"{folder}/names_{place}")
+        shared.destroy()
+        looked_up = spark.read.schema("key long, n long, lang string, phrase string").parquet(f"{folder}/names_{place}")
+        named.append(looked_up.where("phrase is not null").select("lang", "phrase", "n"))
+        missing = looked_up.where("phrase is null").select("key", "n")
+        wanted = bit_table(missing)
+        if not wanted.any():
+            break
+    return reduce(DataFrame.unionByName, named)
+
+
 def count_phrases(
     docs: DataFrame,
     least: int,
@@ -174,13 +204,15 @@ def count_phrases(
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     folder = shared_dir(spark, "phrases")
+    number = F.xxhash64(id_col)
     rows = docs.where(F.col(text_col).isNotNull()).select(
         F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"),
         F.col(text_col).alias("text"),
-        F.pmod(F.xxhash64(id_col), F.lit(shards)).cast("int").alias("shard"),
+        F.when(F.pmod(number, F.lit(shards * FIRST_LOOK)) == 0, -1).otherwise(F.pmod(number, F.lit(shards))).cast("int").alias("slice"),
     )
-    rows.write.partitionBy("shard").option("compression", "zstd").parquet(f"{folder}/texts")
-    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
+    rows.write.partitionBy("slice").option("compression", "zstd").parquet(f"{folder}/texts")
+    # Slice -1 is the part of the first shard in which phrases are looked up first.
+    texts = spark.read.schema("lang string, text string, slice int").parquet(f"{folder}/texts")
     columns = {"key": "long", "length": "int", "n": "long"}
     counted = "key long, length int, since int, n long"
     unfinished = spark.createDataFrame([], counted)
@@ -189,7 +221,7 @@ def count_phrases(
     scan, finished = 0, []
     while scan < shards or not np.array_equal(frequent[-1], frequent[0]):
         shared = spark.sparkContext.broadcast((frequent[-1], frequent[0]))
-        shard = texts.where(F.col("shard") == scan % shards).select("lang", "text")
+        shard = texts.where(F.greatest("slice", F.lit(0)) == scan % shards).select("lang", "text")
         new = shard.mapInArrow(_count(shared, scan < shards, longest, columns), ddl(columns))
         new = new.select("key", "length", F.lit(scan).alias("since"), "n")
         sums = unfinished.unionByName(new).groupBy("key").agg(F.max("length").alias("length"), F.min("since").alias("since"), F.sum("n").alias("n"))
@@ -207,10 +239,7 @@ def count_phrases(
     every = unfinished.where(F.col("n") >= least).select("key", "n")
     for more in finished:
         every = every.unionByName(more)
-    shared = spark.sparkContext.broadcast(bit_table(every))
-    columns = {"key": "long", "lang": "string", "phrase": "string"}
-    names = texts.select("lang", "text").mapInArrow(_names(shared, longest, columns), ddl(columns)).distinct()
-    return names.join(every, "key").select("lang", "phrase", "n").checkpoint()
+    return _with_names(texts, every, range(-1, shards), longest, folder)
 
 
 def _part(first: Column, size: Column) -> Column:
