@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from trailfold.llm import suffixtree
 
@@ -30,17 +31,18 @@ class PlainTree:
         least = max(2, math.ceil(least_share * self.total))
         self.next = defaultdict(dict)
         for p, n in self.counts.items():
-            if len(p) > 1 and n >= least:
+            if len(p) > 1 and self.counts[p[:-1]] >= least:
                 self.next[p[:-1]][p[-1]] = n
         self.states = {}
         for context in sorted(self.next, key=len):
-            total, after = self.counts[context], self.next[context]
+            total, every = self.counts[context], self.next[context]
+            after = {w: n for w, n in every.items() if n >= least}
             expected = {w: self.chance(w, context[1:]) for w in after}
             other = total - sum(after.values())
             gain = sum(n * math.log(n / total / expected[w]) for w, n in after.items())
             gain += other * math.log(other / total / (1 - sum(expected.values()))) if other else 0
             if gain > len(after) * math.log(total) / 2:
-                self.states[context] = (other + suffixtree.DISCOUNT * len(after)) / total
+                self.states[context] = suffixtree.DISCOUNT * len(every) / total
 
     def chance(self, word, context):
         if not context:
@@ -111,3 +113,30 @@ def test_repeated_rows_and_empty_tables(spark):
     tree, counts = suffixtree.train(_table(spark, rows).limit(0))
     got = suffixtree.text_scores(_table(spark, rows), tree, counts).collect()
     assert {(r.n_known, r.base_score, r.score) for r in got} == {(0, 0.0, 0.0)}
+
+
+def test_rare_next_words_of_a_frequent_context_keep_their_counts(spark):
+    rows = [(k, f"ka {'lo' if k < 90 else 'mi' if k < 96 else f'x{k}'}") for k in range(100)]
+    tree, rare = suffixtree.train(_table(spark, rows), least_share=0.05)
+    new = [(1, "ka mi"), (2, "re mi")]
+    got = {r.doc_id: r.score for r in suffixtree.text_scores(_table(spark, new), tree, rare).collect()}
+    plain = PlainTree([t for _, t in rows], 0.05, suffixtree.DEPTH)
+    assert plain.counts[("ka", "mi")] < 0.05 * plain.total and ("ka",) in plain.states
+    assert 10 ** got[1] > 0.05 * plain.chance("ka", ()) * plain.chance("\n", ("ka", "mi"))
+    assert got == {k: pytest.approx(plain.score(t), rel=1e-9) for k, t in new}
+
+
+def test_training_texts_among_the_scored_ones_are_read_once(spark, texts):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        docs = _table(spark, texts.items())
+        learned = F.col("doc_id") % 5 != 0
+        tree, rare = suffixtree.train(docs.where(learned), least_share=0.002)
+        runs = [suffixtree.text_scores(docs, tree, rare), suffixtree.text_scores(docs, tree, learned=learned)]
+        one, other = ({r.doc_id: r for r in run.collect()} for run in runs)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    plain = PlainTree([t for k, t in texts.items() if k % 5], 0.002, suffixtree.DEPTH)
+    for k, text in texts.items():
+        assert one[k].score == pytest.approx(plain.score(text), rel=1e-9)
+        assert tuple(one[k]) == pytest.approx(tuple(other[k]), rel=1e-9)

@@ -109,8 +109,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document; a seventh is held out of training."""
     docs = read(spark, folder, "documents")
     held_out = id_share(7) == 2
-    tree, counts = suffixtree.train(docs.where(~held_out))
-    return suffixtree.text_scores(docs, tree, counts).select(
+    tree, _ = suffixtree.train(docs.where(~held_out))
+    return suffixtree.text_scores(docs, tree, learned=~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
