@@ -91,6 +91,29 @@ def test_paths_equal_a_search(spark, rows, share, bits):
     assert Counter(map(tuple, got)) == wanted
 
 
+def test_paths_look_up_only_tokens_that_come_again(spark, rows, monkeypatch):
+    looked_up, search = [], journeys._next_places
+
+    def watched(wanted, places):
+        looked_up.append({(r.app_id, r.token) for r in places.collect()})
+        return search(wanted, places)
+
+    monkeypatch.setattr(journeys, "_next_places", watched)
+    # "!!P9" comes again and again, but too few visitors have it.
+    rows = [*rows, *((3000 + k, "crawler", None, ("!!P9", "##C9")[k % 2], "-") for k in range(40))]
+    plain = journeys.frequent_paths(spark.createDataFrame(rows, SCHEMA), 0.8).collect()
+    tokens = defaultdict(list)
+    for visitor, events in _histories(rows).items():
+        for before, event in zip([None, *events], events):
+            if not before or before[3] != event[3]:
+                tokens[visitor, event[3]].append(event[0])
+    again = {key for key, places in tokens.items() if len(places) > 1 and key[1] not in ("!!P9", "##C9")}
+    assert looked_up and all(seen == again for seen in looked_up)
+    # Rows without a visitor or, at the end of a history, without a token add nothing.
+    odd = [(9000, None, None, "!!P1", "-"), (9001, "crawler", None, None, "-"), (9001, "crawler", None, None, "-")]
+    assert Counter(journeys.frequent_paths(spark.createDataFrame(rows + odd, SCHEMA), 0.8).collect()) == Counter(plain)
+
+
 def test_no_events(spark, rows):
     none = spark.createDataFrame([], SCHEMA + ", f8 string")
     for report in (journeys.event_funnels, journeys.account_at_event, journeys.frequent_paths, trends.traffic_anomalies):

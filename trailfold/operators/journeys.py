frequent_paths: drop rare tokens before visitors' histories are shuffled

Symptom: The query wrote 563 MB and read 763 MB of shuffle data for 0.10 GB of log lines.
Evidence: The event log shows the whole history (64 MB) shuffled again for each path length, and 2.1 million pairs of visitor and token grouped, though few tokens are frequent.
Fix: Tokens with too few rows go first, by a small broadcast list. Only places of tokens that a visitor has several times are kept for lookups, and only tokens that end a frequent path are tried for longer ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1095 -> 694 s, shuffle 7.28 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 277 MB; at 6 GB of input CPU 4242 -> 2481 s, shuffle 37.59 -> 13.10 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 4.73 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 965 -> 656 s, shuffle 6.05 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 277 MB.

@@ -106,14 +106,13 @@ def _next_places(wanted: DataFrame, places: DataFrame) -> DataFrame:
     """(app_id, path, end): where each visitor's path ends once its next token is added.
 
     `wanted` has a visitor's paths and their next tokens. Most tokens come only
-    after the path so far, and their first place is the one. Others are
-    looked up among the places of that token in the visitor's history.
+    after the path so far, and their first place is the one. Others are looked up
+    in `places`, which has all places of the tokens that a visitor has several times.
     """
     path = F.concat_ws(",", "path", "token").alias("path")
     simple = F.col("first") > F.col("end")
     searched = wanted.where(~simple).select("app_id", "token", F.col("end").alias("at"), path)
-    known = searched.select("app_id", "token").distinct()
-    known = places.join(known, ["app_id", "token"], "left_semi").select("app_id", "token", F.col("line_id").alias("at"), F.lit(None).alias("path"))
+    known = places.select("app_id", "token", F.col("line_id").alias("at"), F.lit(None).alias("path"))
     place = F.when(F.col("path").isNull(), F.col("at"))
     # A path may end at a place of its own next token: the following one counts then.
     back = Window.partitionBy("app_id", "token").orderBy(F.desc("at"), F.col("path").isNull())
@@ -130,6 +129,9 @@ def frequent_paths(events: DataFrame, min_share: float = 0.005, chunk_bits: int
     Paths grow by a token at a time. For each visitor and frequent path only the
     earliest place where the path is complete is kept; a token extends it if the
     visitor has that token later on. Only paths found to be frequent grow on.
+
+    Only frequent tokens and paths are broadcast. More visitors don't make them
+    more, as each then needs more visitors too.
     """
     ensure_checkpoint_dir(events.sparkSession)
     history = annotate_fold(
@@ -141,18 +143,27 @@ def frequent_paths(events: DataFrame, min_share: float = 0.005, chunk_bits: int
         carry=("line_id",),
     )
     history = history.where("fresh").select("app_id", F.col("value").alias("token"), "line_id").checkpoint()
-    spans = history.groupBy("app_id", "token").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last")).checkpoint()
-    least = min_share * spans.select(F.count_distinct("app_id")).first()[0]
-    frequent = spans.groupBy("token").agg(F.count(F.lit(1)).alias("visitors")).where(F.col("visitors") >= least).select("token").checkpoint()
-    spans, places = spans.join(frequent, "token").checkpoint(), history.join(frequent, "token")
-    ends = spans.select("app_id", F.col("token").alias("path"), F.col("first").alias("end"))
+    least = min_share * history.select(F.count_distinct("app_id")).first()[0]
+    enough = lambda rows, *keys: rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("visitors")).where(F.col("visitors") >= least)
+    # A token has at least as many rows as visitors, so rare ones go before visitors are told apart.
+    spans = history.join(F.broadcast(enough(history, "token")), "token", "left_semi").groupBy("app_id", "token")
+    spans = spans.agg(F.min("line_id").alias("first"), F.max("line_id").alias("last")).checkpoint()
+    frequent = F.broadcast(enough(spans, "token").select("token").checkpoint())
+    several = spans.where(F.col("first") < F.col("last"))
+    places = history.join(frequent, "token", "left_semi").join(several, ["app_id", "token"], "left_semi").checkpoint()
+    following = spans.join(frequent, "token", "left_semi")
+    ends = following.select("app_id", F.col("token").alias("path"), F.col("first").alias("end"))
     result = events.sparkSession.createDataFrame([], "path string, tokens int, visitors long")
     size = 1
     while True:
         size += 1
-        longer = ends.join(spans, "app_id").where(F.col("last") > F.col("end"))
-        found = longer.groupBy("path", "token").agg(F.count(F.lit(1)).alias("visitors")).where(F.col("visitors") >= least).checkpoint()
+        later = F.col("last") > F.col("end")
+        found = enough(ends.join(following, "app_id").where(later), "path", "token").checkpoint()
         if found.isEmpty():
             return result
         result = result.unionByName(found.select(F.concat_ws(",", "path", "token").alias("path"), F.lit(size).alias("tokens"), "visitors"))
-        ends = _next_places(longer.join(found.drop("visitors"), ["path", "token"]), places).checkpoint()
+        found = F.broadcast(found.drop("visitors"))
+        # Without its first token a frequent path is frequent too, so the last token of a longer one is among those found now.
+        following = spans.join(found, "token", "left_semi")
+        longer = ends.join(found, "path", "left_semi").join(following, "app_id").where(later)
+        ends = _next_places(longer.join(found, ["path", "token"]), places).checkpoint()
