@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from helpers import rows_of_spark
 
 from trailfold.operators import activity, ingest
@@ -61,6 +63,16 @@ def test_session_continues_at_exactly_half_an_hour(spark):
     ]
 
 
+def test_sessions_shuffle_the_events_of_a_chunk_once(spark):
+    rows = [("v", "!!P1", "2026-10-01 10:00:00"), (None, "!!P1", "2026-10-01 10:00:00"), ("v", None, "2026-10-01 10:00:09"), ("v", "!!P1", None)]
+    got = activity.visitor_sessions(_log(spark, "app_id string, token string, log_time string", rows))
+    assert [(r.app_id, r.session_no, r.events, r.distinct_tokens) for r in got.collect()] == [("v", 1, 2, 1)]
+    plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    by_chunk = [x for x in plan.splitlines() if re.search(r"Exchange hashpartitioning\(app_id#\d+, _?chunk#", x)]
+    # The other one brings the chunks' summaries back to the events.
+    assert len([x for x in by_chunk if "ReusedExchange" not in x]) == 2
+
+
 def test_product_ranks_break_ties_by_events_then_code(spark):
     seen = ["a P3", "b P3", "a P1", "b P1", "a P2", "b P2", "b P2", "a  P1", "a P0"]
     events = _log(spark, "app_id string, token string", [(s[0], "!!" + s[2:]) for s in seen] + [("a", "@@P1")])

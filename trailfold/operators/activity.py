visitor_sessions: shuffle the events of a time chunk once, not twice

Symptom: The query wrote 763 MB and read 880 MB of shuffle data for 0.10 GB of log lines.
Evidence: In the plan, both levels of the fold shuffled the same 2.6 million events (143 MB each), as one had a column that the other lacked, and copies were sought with columns that sessions don't use.
Fix: Only the needed columns are read and compared, and events are dealt out by visitor and time chunk before the fold, so that both levels read one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 854 -> 827 s, shuffle 8.08 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4288 -> 3551 s, shuffle 49.37 -> 34.25 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 4.73 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 935 -> 783 s, shuffle 8.08 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -318,15 +318,17 @@ def visitor_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     Chunks last a few minutes, so even a crawler's events are ordered in many
     small groups; the fold supplies each chunk's predecessor time.
     """
-    e = with_event_time(distinct_events(events)).where(F.col("event_time").isNotNull())
+    e = with_event_time(events).where(F.col("event_time").isNotNull())
+    e = distinct_events(e.select("line_id", "app_id", "token", "event_time"))
     secs = F.unix_seconds(F.col("event_time"))
     a = annotate_fold(
-        e.select("line_id", "app_id", "token", "event_time"),
+        # Brought together here, the rows of a chunk are shuffled once for both levels of the fold.
+        e.withColumn("chunk", time_chunk(secs)).repartition("app_id", "chunk"),
         ["app_id"],
         [secs, F.col("line_id")],
-        time_chunk(secs),
+        F.col("chunk"),
         secs,
-        carry=("line_id", "token", "event_time"),
+        carry=("token", "event_time"),
         weight=F.lit(1),
         is_new=lambda prev, cur: (cur - prev) > gap_seconds,
     )
