@@ -209,3 +209,15 @@ def test_decisive_actions_stand_for_the_history(spark):
         state = spark.createDataFrame(kept, schema)
         whole = spark.createDataFrame(rows[: start + 60], schema)
         assert rows_of_spark(profiles.build_profiles(state)) == rows_of_spark(profiles.build_profiles(whole))
+
+
+def test_decisive_actions_read_their_input_once(spark):
+    rows = [(1, "v", "u1", "!!P1"), (2, "v", None, "!!P1"), (2, "v", None, "!!P1"), (3, None, "u2", "!!P2"), (4, "w", None, "##C1")]
+    actions = spark.createDataFrame(rows, "line_id long, app_id string, user_id string, token string")
+    kept = profiles.decisive_actions(actions)
+    found = {tuple(r) for r in kept.collect()}
+    assert {r for r in found if r[1] is not None} == {rows[0], rows[1], rows[4]}
+    profile = profiles.build_profiles(spark.createDataFrame(list(found), actions.schema))
+    assert {tuple(r) for r in profile.collect()} == {("v", "u1", "!!P1"), ("w", None, "##C1")}
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Scan ExistingRDD") == 1

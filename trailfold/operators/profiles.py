profiles_streaming: read and parse each batch of lines once for the profiles

Symptom: The query read 9.35 million rows for 2.82 million log lines.
Evidence: Each line was read and parsed for the fold, again for its visitor's latest action, and once more for the quarantine.
Fix: The actions are dealt out by visitor and chunk once, and both the fold and the latest actions read these rows. The quarantine stays a stream of its own with its own progress, so it still reads the lines itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 815 -> 932 s, shuffle 2.98 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.25 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 361 -> 394 MB; at 6 GB of input CPU 3471 -> 3565 s, shuffle 18.71 -> 16.02 GB, spill 0.00 -> 0.00 GB, read 19.38 -> 13.53 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 361 -> 394 MB; with hot keys, at 1 GB of input CPU 760 -> 742 s, shuffle 2.98 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.25 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 361 -> 394 MB.

@@ -98,7 +98,10 @@ def decisive_actions(
     nothing. So they can stand for the history between runs.
     """
     action = F.struct("line_id", "app_id", "user_id", "token")
-    kept = annotate_actions(actions, carry=("line_id", "user_id"), chunk_bits=chunk_bits).where(
+    # Both parts below read these rows as they are dealt out here, so the input is read only once.
+    actions = actions.select("line_id", "app_id", "user_id", "token", line_chunk("line_id", chunk_bits).alias("chunk"))
+    actions = actions.where(F.col("app_id").isNotNull() & F.col("chunk").isNotNull()).repartition("app_id", "chunk")
+    kept = annotate_actions(actions, ([F.col("line_id")], F.col("chunk")), carry=("line_id", "user_id")).where(
         F.col("fresh") & (F.col("before") <= cap + 1)
     )
     latest = actions.groupBy("app_id").agg(
