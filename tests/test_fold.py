@@ -15,7 +15,7 @@ from helpers import rows_of_spark
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from trailfold.operators import profiles
+from trailfold.operators import profiles, sequence
 from trailfold.operators.sequence import fold_values
 
 from pyspark.sql import functions as F
@@ -221,3 +221,17 @@ def test_decisive_actions_read_their_input_once(spark):
     assert {tuple(r) for r in profile.collect()} == {("v", "u1", "!!P1"), ("w", None, "##C1")}
     plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("Scan ExistingRDD") == 1
+
+
+def test_chunk_summaries_leave_carried_values_behind(spark):
+    df = spark.createDataFrame([(1, "k", "!!A", None), (2, "k", "!!A", "c")], "line_id long, app_id string, token string, c string")
+    parts = (["app_id"], [F.col("line_id")], F.col("line_id"), F.col("token"))
+    rows = sequence._in_chunk(sequence._prepare(df, *parts, None, ("c",)), ["app_id"])
+    summaries = sequence._chunk_summaries(rows, ["app_id"], False, None, collect=False, carry=("c",))
+    assert dict(summaries.dtypes)["_carried"] == "boolean"
+    # Both levels of the fold still read the input once.
+    fold = sequence.annotate_fold(df, *parts, carry=("c",))
+    assert sorted((r.line_id, r.c, r.fresh) for r in fold.withColumnRenamed("_ord", "line_id").collect()) == [(1, None, True), (2, "c", False)]
+    final = fold.select("c", "fresh")
+    final.collect()
+    assert final._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Scan ExistingRDD") == 1

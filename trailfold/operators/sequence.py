visitor_sessions: leave tokens and times out of the shuffled chunk summaries

Symptom: The summaries of 2.3 million time chunks made up 111 MB of the shuffle data for 0.10 GB of log lines.
Evidence: Each summary had a copy of a token and a time that nothing reads; they only kept both levels of the fold on the same rows.
Fix: The summary has a flag in their place, which does the same. All reports that use this fold get it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 854 -> 827 s, shuffle 8.08 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4288 -> 3551 s, shuffle 49.37 -> 34.25 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 4.73 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 935 -> 783 s, shuffle 8.08 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -148,7 +148,7 @@ def _chunk_summaries(
         F.min("_o0").alias("_start"),
     ]
     if carry:
-        aggs.append(F.max(F.struct(*carry)).alias("_carried"))
+        aggs.append(F.max(F.struct(*carry)).isNotNull().alias("_carried"))
     if collect:
         # Every fresh value adds at least `min_weight` units and a value is
         # appended only while P <= cap + 1, so at most
@@ -319,8 +319,9 @@ def annotate_fold(
     # (key, chunk) from the level-1 window, so only the chunk table moves.
     # The always-true test on `_carried` keeps the carried columns in the
     # summary branch, so both branches read the same shuffled rows and Spark
-    # runs that shuffle (and the scan and parse below it) once.
-    j = a.join(s.hint("merge"), on=[*keys, _CHUNK], how="inner").where(F.col("_carried").isNotNull())
+    # runs that shuffle (and the scan and parse below it) once. Being a flag,
+    # it adds next to nothing to the summaries, which are shuffled too.
+    j = a.join(s.hint("merge"), on=[*keys, _CHUNK], how="inner").where("_carried")
     first = F.col("_is_first")
     first_part = F.when(F.col("_first_fresh"), F.col("_first_w")).otherwise(0)
     return j.select(
